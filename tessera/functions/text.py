@@ -144,6 +144,16 @@ def _sentence_token_spans_batch(texts: pa.Array, rx: re.Pattern = _TOKEN_RE) ->
     return _span_array(begins, ends, words, offsets, segments)
 
 
+def _sentence_token_counts_batch(texts: pa.Array, rx: re.Pattern = _TOKEN_RE) -> pa.Array:
+    counts, offsets = [], [0]
+    for t in texts.to_pylist():
+        if t:
+            for b, e in sentence_bounds(t):
+                counts.append(sum(1 for _ in rx.finditer(t, b, e)))
+        offsets.append(len(counts))
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(counts, pa.int32()))
+
+
 def _segment_token_spans_batch(texts: pa.Array, starts: pa.Array, labels: pa.Array, rx: re.Pattern) -> pa.Array:
     """Tokens of each segment text, shifted by the segment's begin offset and
     tagged with the segment's index and label."""
@@ -204,6 +214,16 @@ def _sentence_token_spans_udf(texts: pa.Array) -> pa.Array:
     return _sentence_token_spans_batch(texts)
 
 
+@F.arrow_udf(T.ArrayType(T.IntegerType()))
+def _sentence_token_counts_udf(texts: pa.Array) -> pa.Array:
+    return _sentence_token_counts_batch(texts)
+
+
+def sentence_token_counts(text: Column) -> Column:
+    """Number of tokens in each sentence of a text, in sentence order."""
+    return _sentence_token_counts_udf(text)
+
+
 def token_spans(text: Column) -> Column:
     """``array<struct<begin, end, result>>`` of the tokens of a whole text."""
     return _token_spans_udf(text)
