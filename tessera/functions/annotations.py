@@ -69,8 +69,9 @@ def plain(a: Column) -> Column:
 
 
 def or_empty(col: Column) -> Column:
-    """A null annotation column counts as empty."""
-    return F.coalesce(col, F.array().cast(ANNOTATIONS))
+    """A null annotation column counts as empty (the column keeps its own
+    struct type, with or without vectors)."""
+    return F.coalesce(col, F.array())
 
 
 def of_type(col: Column, annotator_type: str) -> Column:

@@ -60,26 +60,41 @@ def normalize_mode(mode: str | None) -> str:
     return m
 
 
-def _combine_values(values: list[Column], mode: str) -> Column:
-    if mode == AVERAGE:
-        total = _zero()
-        for v in values:
-            total = total + F.coalesce(v, _zero())
-        count = sum((v.isNotNull().cast("int") for v in values[1:]), values[0].isNotNull().cast("int"))
-        return (total / count).cast("float")
-    if len(values) == 1:
-        return values[0]
-    return F.greatest(*values) if mode == MAX else F.least(*values)
+def _fold(vs: list[Column], step) -> Column:
+    """Fold k arrays element by element with ``zip_with``; the shorter array
+    of a pair is padded with nulls, so the result has the longest width."""
+    acc = vs[0]
+    for v in vs[1:]:
+        acc = F.zip_with(acc, v, step)
+    return acc
+
+
+def _present(vs: list[Column], d: Column) -> Column:
+    """How many of the vectors have a non-null value at dimension ``d``."""
+    return sum((F.get(v, d).isNotNull().cast("int") for v in vs[1:]), F.get(vs[0], d).isNotNull().cast("int"))
 
 
 def combine_vectors(vectors: Sequence[Column], mode: str = AVERAGE) -> Column:
-    """Combine k float vectors of one position element by element."""
+    """Combine k float vectors of one position element by element.
+
+    The sum is one ``zip_with`` pass per extra input (float32 additions in
+    column order, starting at 0); the mean divides by the number of inputs
+    present at each dimension and casts back to float32.
+    """
     mode = normalize_mode(mode)
     vs = [F.coalesce(v, _empty()) for v in vectors]
-    width = F.size(vs[0]) if len(vs) == 1 else F.greatest(*[F.size(v) for v in vs])
-    dims = F.sequence(F.lit(0), width - 1)
-    body = F.transform(dims, lambda d: _combine_values([F.get(v, d) for v in vs], mode))
-    return F.when(width > 0, body).otherwise(_empty())
+    if mode == AVERAGE:
+        zero = _zero()
+        start = F.transform(vs[0], lambda x: zero + F.coalesce(x, zero))
+        total = _fold([start, *vs[1:]], lambda s, x: F.coalesce(s, zero) + F.coalesce(x, zero))
+        return F.transform(
+            total,
+            lambda s, d: F.when(_present(vs, d) > 0, (s / _present(vs, d)).cast("float")),
+        )
+    if len(vs) == 1:
+        return vs[0]
+    pick = F.greatest if mode == MAX else F.least
+    return _fold(vs, lambda a, b: pick(a, b))
 
 
 def with_combined(

@@ -2,10 +2,9 @@
 
 Every reader passes an explicit schema, so no job depends on schema inference
 and a drifted file fails at read time.  Tables carry redelivered copies: rows
-sharing a key are exact copies, and ``distinct_by`` keeps one.  That is an
-aggregate on the key with map-side partial aggregation, so a key with many
-copies is collapsed before the shuffle; the result is hash-partitioned by the
-key, which later per-key work reuses without another exchange.
+sharing a key are exact copies, and ``distinct_by`` keeps one.  The result is
+hash-partitioned by the key, which later per-key work reuses without
+another exchange.
 """
 
 from __future__ import annotations
@@ -95,8 +94,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def distinct_by(df: DataFrame, key: str) -> DataFrame:
-    """One row per key; rows sharing the key are exact copies."""
-    return df.dropDuplicates([key])
+    """One row per key; rows sharing the key are exact copies.
+
+    The rows are hash-partitioned by the key into
+    ``spark.sql.shuffle.partitions`` parts first.  The deduplication then
+    needs no further exchange, and because the partition count is explicit,
+    adaptive execution keeps it: the per-row work that follows (span finding,
+    encoders) runs in that many tasks even when the table is small in bytes
+    but costly to process.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(parts, key).dropDuplicates([key])
 
 
 def read_distinct(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
