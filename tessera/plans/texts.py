@@ -109,3 +109,12 @@ def identifier_clean_subtokens_job(spark: SparkSession, root: str, out: str) ->
     from .output import write_table
 
     return write_table(identifier_clean_subtokens(spark, root), out)
+
+
+# Reference SQL (DuckDB, tables as views named by table): each non-blank
+# text as one document from 0 to its length minus 1.
+ASSEMBLE_DOCUMENTS_SQL = r"""
+WITH t AS (SELECT DISTINCT ON (text_id) text_id, text FROM texts)
+SELECT text_id, text AS document, 0 AS begin_pos, CAST(length(text) - 1 AS INTEGER) AS end_pos
+FROM t WHERE regexp_matches(text, '[^ \t\n\x0B\f\r]')
+"""

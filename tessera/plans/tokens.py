@@ -221,3 +221,45 @@ def token_span_check(spark: SparkSession, root: str) -> DataFrame:
     """Write the tokens with inconsistent spans as a quarantine table."""
     bad = span_defects(token_docs(spark, root))
     return write_table(bad, job_folder(spark, "token_span_quarantine"))
+
+
+# Reference SQL (DuckDB, tables as views named by table) for the queries
+# above whose result SQL can state directly; tests compare the two.
+
+# Each document's annotation texts in array order.
+ANNOTATION_RESULTS_SQL = """
+WITH docs AS (SELECT DISTINCT ON (doc_id) doc_id, tokens FROM token_docs)
+SELECT doc_id, list_transform(tokens, lambda a: a.result) AS results FROM docs
+"""
+
+# One row per token annotation with its ordinal among token annotations.
+TOKEN_TABLE_SQL = """
+WITH docs AS (SELECT DISTINCT ON (doc_id) doc_id, tokens FROM token_docs),
+typed AS (
+  SELECT doc_id, list_filter(coalesce(tokens, []), lambda a: a.annotatorType = 'token') AS toks FROM docs
+),
+rows AS (SELECT doc_id, unnest(toks) AS a, generate_subscripts(toks, 1) - 1 AS pos FROM typed)
+SELECT doc_id, CAST(pos AS INTEGER) AS pos, a.result AS token, a."begin" AS begin_pos, a."end" AS end_pos,
+       a.metadata['sentence'] AS sentence
+FROM rows
+"""
+
+# Survivors of default cleaning: trimmed text (characters up to U+0020) is
+# not one of the 32 ASCII punctuation marks.
+PUNCT_CLEAN_SQL = r"""
+WITH docs AS (SELECT DISTINCT ON (doc_id) doc_id, tokens FROM token_docs),
+kept AS (
+  SELECT doc_id, list_filter(
+    coalesce(tokens, []),
+    lambda a: NOT coalesce(
+      regexp_replace(a.result, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g')
+        IN ('!', '"', '#', '$', '%', '&', '''', '(', ')', '*', '+', ',', '-', '.', '/', ':', ';', '<', '=', '>',
+            '?', '@', '[', '\', ']', '^', '_', '`', '{', '|', '}', '~'),
+      false)
+  ) AS toks FROM docs
+),
+rows AS (SELECT doc_id, unnest(toks) AS a, generate_subscripts(toks, 1) - 1 AS pos FROM kept)
+SELECT doc_id, CAST(pos AS INTEGER) AS pos, a.result AS token, a."begin" AS begin_pos, a."end" AS end_pos,
+       a.metadata['sentence'] AS sentence
+FROM rows
+"""

@@ -249,3 +249,44 @@ def doc_vectors_from_words(spark: SparkSession, root: str) -> DataFrame:
     # Bind the vector list once so the per-dimension lambdas reuse it.
     pooled_once = F.transform(F.array(F.col("vs")), pooled)[0]
     return vecs.select("doc_id", F.size("vs").cast("int").alias("n_tokens"), pooled_once.alias("vector"))
+
+
+# Reference SQL (DuckDB, tables as views named by table) for the queries
+# above whose result SQL can state directly; tests compare the two.
+
+# Share of each encoder's word_embeddings annotations flagged out of vocabulary.
+OOV_RATE_SQL = """
+WITH docs AS (SELECT DISTINCT ON (doc_id) * FROM word_vecs),
+anns AS (
+  SELECT 'enc_a' AS model, unnest(enc_a) AS a FROM docs
+  UNION ALL SELECT 'enc_b', unnest(enc_b) FROM docs
+  UNION ALL SELECT 'enc_c', unnest(enc_c) FROM docs
+)
+SELECT model, count(*) AS tokens,
+       sum(CASE WHEN a.metadata['isOOV'] = 'true' THEN 1 ELSE 0 END)::BIGINT AS oov,
+       sum(CASE WHEN a.metadata['isOOV'] = 'true' THEN 1 ELSE 0 END)::DOUBLE / count(*) AS rate
+FROM anns WHERE a.annotatorType = 'word_embeddings' GROUP BY model
+"""
+
+# Per model and dimension: count, NaNs, mean, sample deviation, min and max
+# of the non-NaN values.
+VECTOR_DIMENSION_STATS_SQL = """
+WITH docs AS (SELECT DISTINCT ON (doc_id) * FROM word_vecs),
+anns AS (
+  SELECT 'enc_a' AS model, unnest(enc_a) AS a FROM docs
+  UNION ALL SELECT 'enc_b', unnest(enc_b) FROM docs
+  UNION ALL SELECT 'enc_c', unnest(enc_c) FROM docs
+),
+vals AS (
+  SELECT model, unnest(a.embeddings) AS v, generate_subscripts(a.embeddings, 1) - 1 AS dim
+  FROM anns WHERE a.annotatorType = 'word_embeddings'
+)
+SELECT model, CAST(dim AS INTEGER) AS dim,
+       count(*) FILTER (WHERE NOT isnan(v)) AS n,
+       count(*) FILTER (WHERE isnan(v)) AS nan_count,
+       avg(v::DOUBLE) FILTER (WHERE NOT isnan(v)) AS mean,
+       stddev_samp(v::DOUBLE) FILTER (WHERE NOT isnan(v)) AS stddev,
+       min(v::DOUBLE) FILTER (WHERE NOT isnan(v)) AS min,
+       max(v::DOUBLE) FILTER (WHERE NOT isnan(v)) AS max
+FROM vals GROUP BY model, dim
+"""
