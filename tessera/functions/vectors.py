@@ -140,3 +140,37 @@ def with_combined(
 def typed_count(col: Column, expected_type: str) -> Column:
     """Annotations of the expected type; null when the column is null."""
     return F.when(col.isNotNull(), F.size(A.of_type(col, expected_type)))
+
+
+def combine_matrices(mats: Sequence, mode: str = AVERAGE):
+    """The rule of ``combine_vectors`` for k dense batches (numpy arrays of
+    shape (n, width_k), float32), each model with one width.
+
+    Used where vectors are produced in Python anyway (encoder ensembles), so
+    they are combined before leaving the batch.  Dimension d averages the
+    models wider than d: a float32 sum in model order starting at 0, divided
+    in double and rounded to float32, exactly as the native expression does.
+    """
+    import numpy as np
+
+    mode = normalize_mode(mode)
+    n = mats[0].shape[0]
+    width = max(m.shape[1] for m in mats)
+    if mode == AVERAGE:
+        total = np.zeros((n, width), dtype=np.float32)
+        counts = np.zeros(width, dtype=np.float64)
+        for m in mats:
+            w = m.shape[1]
+            total[:, :w] += m.astype(np.float32, copy=False)
+            counts[:w] += 1
+        return (total.astype(np.float64) / counts).astype(np.float32)
+    # Spark orders NaN above every number: a maximum with NaN is NaN
+    # (np.maximum), a minimum is NaN only when all values are (np.fmin).
+    pick = np.maximum if mode == MAX else np.fmin
+    out = np.zeros((n, width), dtype=np.float32)
+    seen = np.zeros(width, dtype=bool)
+    for m in mats:
+        w = m.shape[1]
+        out[:, :w] = np.where(seen[:w], pick(out[:, :w], m), m)
+        seen[:w] = True
+    return out

@@ -316,10 +316,8 @@ def embed_token_docs(spark: SparkSession, root: str, encoder=WORD_ENCODERS[0]) -
 def text_to_word_ensemble_job(spark: SparkSession, root: str, out: str, encoders=WORD_ENCODERS) -> DataFrame:
     """Tokens embedded by several word encoders; their float32 mean per token."""
     rows = _token_rows(spark, root)
-    for i, (path, opts) in enumerate(encoders):
-        rows = rows.withColumn(f"e{i}", E.encode_texts(F.col("text"), path, opts))
-    mean = V.combine_vectors([F.col(f"e{i}.vector") for i in range(len(encoders))], V.AVERAGE)
-    table = rows.select("text_id", "pos", F.col("e0.result").alias("token"), "begin_pos", "end_pos", mean.alias("vector"))
+    rows = rows.withColumn("e", E.encode_ensemble(F.col("text"), encoders, V.AVERAGE))
+    table = rows.select("text_id", "pos", F.col("e.result").alias("token"), "begin_pos", "end_pos", F.col("e.vector").alias("vector"))
     return write_table(table, out)
 
 
@@ -332,11 +330,9 @@ def text_to_sentence_ensemble_job(spark: SparkSession, root: str, out: str, enco
     """Sentences embedded by a 128-wide case-insensitive and a 768-wide
     case-sensitive encoder; their element-wise mean, no padding."""
     rows = _sentence_rows(spark, root)
-    (p0, o0), (p1, o1) = encoders
-    rows = rows.withColumn("e0", E.encode_texts(F.lower("sentence"), p0, o0))
-    rows = rows.withColumn("e1", E.encode_texts(F.col("sentence"), p1, o1))
-    mean = V.combine_vectors([F.col("e0.vector"), F.col("e1.vector")], V.AVERAGE)
-    table = rows.select("text_id", "pos", "sentence", "begin_pos", "end_pos", mean.alias("vector"))
+    # The first encoder ignores case itself; the second sees the text as written.
+    rows = rows.withColumn("e", E.encode_ensemble(F.col("sentence"), encoders, V.AVERAGE))
+    table = rows.select("text_id", "pos", "sentence", "begin_pos", "end_pos", F.col("e.vector").alias("vector"))
     return write_table(table, out)
 
 

@@ -235,3 +235,30 @@ def test_stages_save_and_load(spark, scratch_dir):
     assert loaded[2].getAggregator() == "max"
     assert loaded[3].getAggregator() == "min"
     assert [s.getInputCols() for s in loaded] == [s.getInputCols() for s in stages]
+
+
+@pytest.mark.parametrize("mode", ["average", "max", "min"])
+def test_fused_ensemble_equals_native_combine(spark, mode):
+    from tessera.functions import encoders as E
+
+    encoders = [
+        (E.HASHING_ENCODER, {"width": 24, "seed": 1}),
+        (E.HASHING_ENCODER, {"width": 8, "seed": 2, "lowercase": False}),
+        (E.HASHING_ENCODER, {"width": 16, "seed": 3}),
+    ]
+    words = ["getValue", "HTTP", "é", "", "x" * 50, "a b", "Zürich", "42"]
+    df = spark.createDataFrame([(w,) for w in words], "w string")
+    for i, (p, o) in enumerate(encoders):
+        df = df.withColumn(f"e{i}", E.encode_texts(F.col("w"), p, o)["vector"])
+    native = V.combine_vectors([F.col(f"e{i}") for i in range(len(encoders))], mode)
+    fused = E.encode_ensemble(F.col("w"), encoders, mode)["vector"]
+    for r in df.select(native.alias("a"), fused.alias("b")).collect():
+        assert np.array_equal(np.array(r["a"], np.float32), np.array(r["b"], np.float32), equal_nan=True)
+
+
+def test_fused_nan_rules():
+    a = np.array([[np.nan, 1.0, np.nan]], np.float32)
+    b = np.array([[2.0, np.nan]], np.float32)
+    assert np.isnan(V.combine_matrices([a, b], "max")[0, :2]).all()
+    assert V.combine_matrices([a, b], "max")[0, 2] != V.combine_matrices([a, b], "max")[0, 2]
+    assert V.combine_matrices([a, b], "min")[0, :2].tolist() == [2.0, 1.0]
