@@ -84,6 +84,25 @@ def clean_pieces(text: Column) -> Column:
     return F.filter(pieces, lambda p: ~punctuation.is_mark(p["piece"], marks))
 
 
+def first_flags(names: Column) -> Column:
+    """``array<struct<piece, first>>`` over a text's piece texts, sorted, with
+    ``first`` = 1 on one occurrence of each distinct text: counting texts per
+    piece then needs no (text, piece) grouping."""
+    ordered = F.array_sort(names)
+    previous = F.slice(F.concat(F.array(F.lit(None).cast("string")), ordered), 1, F.size(ordered))
+    return F.zip_with(
+        ordered,
+        previous,
+        lambda x, prev: F.struct(x.alias("piece"), F.when(x.eqNullSafe(prev), 0).otherwise(1).alias("first")),
+    )
+
+
+def piece_occurrences(df: DataFrame, *extra: str) -> DataFrame:
+    """One row per surviving piece of each text: extras, piece, first."""
+    names = F.transform(clean_pieces(F.col("text")), lambda p: p["piece"])
+    return df.select(*extra, F.explode(first_flags(names)).alias("p")).select(*extra, "p.piece", "p.first")
+
+
 def identifier_pieces(df: DataFrame, *extra: str) -> DataFrame:
     """One row per surviving piece: ``text_id``, extras, pos, piece, span, parent."""
     exploded = df.select("text_id", *extra, F.posexplode(clean_pieces(F.col("text"))).alias("pos", "p"))

@@ -104,7 +104,23 @@ def distinct_by(df: DataFrame, key: str) -> DataFrame:
     but costly to process.
     """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(parts, key).dropDuplicates([key])
+    spread = df.repartition(parts, key)
+    if _groupable(df.schema):
+        # Copies are equal in every column, so a hash aggregate on all columns
+        # keeps one; it avoids the sort that first() over strings needs.
+        return spread.distinct()
+    return spread.dropDuplicates([key])
+
+
+def _groupable(dtype: T.DataType) -> bool:
+    """Whether a type can be a grouping key (maps cannot)."""
+    if isinstance(dtype, T.MapType):
+        return False
+    if isinstance(dtype, T.StructType):
+        return all(_groupable(f.dataType) for f in dtype.fields)
+    if isinstance(dtype, T.ArrayType):
+        return _groupable(dtype.elementType)
+    return True
 
 
 def read_distinct(spark: SparkSession, root: str, name: str, columns: list[str] | None = None) -> DataFrame:
