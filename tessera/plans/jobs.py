@@ -279,14 +279,12 @@ def _sentence_rows(spark, root) -> DataFrame:
 def embed_tokens(spark: SparkSession, root: str, encoder=WORD_ENCODERS[0]) -> DataFrame:
     """A vector for every token of every text from one word encoder.
 
-    Tokens are exploded to rows first, so an Arrow batch holds a bounded
-    number of vectors however long a text is.
+    The encoder sees each text's whole token sequence; tokenizing and
+    encoding happen in one Arrow pass per batch (``token_vectors``).
     """
     path, opts = encoder
-    rows = _token_rows(spark, root)
-    enc = E.encode_texts(F.col("text"), path, opts)
-    out = rows.withColumn("e", enc)
-    return out.select("text_id", "pos", F.col("e.result").alias("token"), "begin_pos", "end_pos", F.col("e.vector").alias("vector"))
+    texts = raw_texts(spark, root, ["text"])
+    return E.token_vectors(texts, "text_id", "text", path, opts)
 
 
 def embed_sentences(spark: SparkSession, root: str, encoder=SENTENCE_ENCODERS[0], case_sensitive: bool = False) -> DataFrame:

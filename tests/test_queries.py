@@ -115,3 +115,16 @@ def test_settings_validation(spark, sf001):
     rows = configs.validate_stage_configs(spark, sf001).collect()
     assert len(rows) == 20
     assert any(r["valid"] for r in rows) and not all(r["valid"] for r in rows)
+
+
+def test_embed_tokens_laws(spark, sf001):
+    emb = jobs.embed_tokens(spark, sf001)
+    toks = texts.tokenize(spark, sf001)
+    joined = emb.alias("e").join(toks.alias("t"), ["text_id", "pos"], "full")
+    assert joined.where(F.col("e.vector").isNull() | F.col("t.token").isNull()).count() == 0
+    assert joined.where(
+        (F.col("e.begin_pos") != F.col("t.begin_pos"))
+        | (F.col("e.end_pos") != F.col("t.end_pos"))
+        | (F.lower(F.col("e.token")) != F.lower(F.col("t.token")))
+    ).count() == 0
+    assert emb.select(F.size("vector").alias("w")).distinct().count() == 1
