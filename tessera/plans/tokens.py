@@ -263,3 +263,17 @@ SELECT doc_id, CAST(pos AS INTEGER) AS pos, a.result AS token, a."begin" AS begi
        a.metadata['sentence'] AS sentence
 FROM rows
 """
+
+# Token annotations whose span length differs from their text, whose begin is
+# negative, or which start before the previous token ends.
+TOKEN_SPAN_CHECK_SQL = """
+WITH docs AS (SELECT DISTINCT ON (doc_id) doc_id, tokens FROM token_docs),
+typed AS (
+  SELECT doc_id, list_filter(coalesce(tokens, []), lambda a: a.annotatorType = 'token') AS toks FROM docs
+),
+rows AS (SELECT doc_id, unnest(toks) AS a, generate_subscripts(toks, 1) - 1 AS pos FROM typed),
+paired AS (SELECT doc_id, pos, a, lag(a."end") OVER (PARTITION BY doc_id ORDER BY pos) AS prev_end FROM rows)
+SELECT doc_id, CAST(pos AS INTEGER) AS pos, a.result AS token, a."begin" AS begin_pos, a."end" AS end_pos
+FROM paired
+WHERE coalesce(a."end" - a."begin" + 1 <> length(a.result) OR a."begin" < 0 OR a."begin" < prev_end + 1, false)
+"""

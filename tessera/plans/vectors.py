@@ -290,3 +290,61 @@ SELECT model, CAST(dim AS INTEGER) AS dim,
        max(v::DOUBLE) FILTER (WHERE NOT isnan(v)) AS max
 FROM vals GROUP BY model, dim
 """
+
+# Every annotation of each encoder column, any type, unchanged.
+EXPLODE_ANNOTATIONS_SQL = """
+WITH docs AS (SELECT DISTINCT ON (doc_id) * FROM word_vecs),
+cols AS (
+  SELECT doc_id, 'enc_a' AS model, enc_a AS anns FROM docs
+  UNION ALL SELECT doc_id, 'enc_b', enc_b FROM docs
+  UNION ALL SELECT doc_id, 'enc_c', enc_c FROM docs
+),
+rows AS (SELECT doc_id, model, unnest(anns) AS a, generate_subscripts(anns, 1) - 1 AS pos FROM cols)
+SELECT doc_id, model, CAST(pos AS INTEGER) AS pos, a.annotatorType AS annotator_type, a.result AS token,
+       a."begin" AS begin_pos, a."end" AS end_pos, a.metadata AS metadata, a.embeddings AS vector
+FROM rows
+"""
+
+
+def row_audit_sql(table: str, columns: Sequence[str], expected_type: str) -> str:
+    """Reference SQL of ``row_audit`` for one vector table."""
+    typed = {c: f"list_filter(coalesce({c}, []), lambda a: a.annotatorType = '{expected_type}')" for c in columns}
+    counts = ",\n    ".join(f"CAST(CASE WHEN {c} IS NULL THEN NULL ELSE len({typed[c]}) END AS INTEGER) AS n_{c}" for c in columns)
+    other = " + ".join(
+        f"len(list_filter(coalesce({c}, []), lambda a: a.annotatorType IS DISTINCT FROM '{expected_type}'))" for c in columns
+    )
+    sizes = ",\n    ".join(
+        f"list_transform({typed[c]}, lambda a: coalesce(len(a.embeddings), 0)) AS s_{c}" for c in columns
+    )
+    nans = " + ".join(
+        f"coalesce(list_sum(list_transform(coalesce({c}, []), "
+        f"lambda a: len(list_filter(coalesce(a.embeddings, []), lambda x: isnan(x))))), 0)"
+        for c in columns
+    )
+    short = " + ".join(f"len(list_filter(s_{c}, lambda s: s < list_max(s_{c})))" for c in columns)
+    n = [f"n_{c}" for c in columns]
+    any_null = " OR ".join(f"{x} IS NULL" for x in n)
+    all_zero = " AND ".join(f"{x} = 0" for x in n)
+    differ = " OR ".join(f"{x} <> {n[0]}" for x in n[1:]) or "false"
+    return f"""
+WITH docs AS (SELECT DISTINCT ON (doc_id) * FROM {table}),
+staged AS (
+  SELECT doc_id,
+    {counts},
+    CAST({other} AS INTEGER) AS other_types,
+    CAST({nans} AS INTEGER) AS nan_values,
+    {sizes}
+  FROM docs
+)
+SELECT doc_id, {", ".join(n)}, other_types, CAST({short} AS INTEGER) AS short_vectors, nan_values,
+       CASE WHEN {any_null} THEN 'null_column' WHEN {all_zero} THEN 'empty'
+            WHEN {differ} THEN 'count_mismatch' ELSE 'ok' END AS status
+FROM staged
+"""
+
+
+# Per word-vector row: typed counts per encoder and the defects that stop or
+# distort combining.
+WORD_VECTOR_ROW_AUDIT_SQL = row_audit_sql("word_vecs", WORD_COLUMNS, A.WORD_EMBEDDINGS)
+# The same audit for the sentence-vector table.
+SENTENCE_VECTOR_ROW_AUDIT_SQL = row_audit_sql("sentence_vecs", SENTENCE_COLUMNS, A.SENTENCE_EMBEDDINGS)
