@@ -277,3 +277,64 @@ SELECT doc_id, CAST(pos AS INTEGER) AS pos, a.result AS token, a."begin" AS begi
 FROM paired
 WHERE coalesce(a."end" - a."begin" + 1 <> length(a.result) OR a."begin" < 0 OR a."begin" < prev_end + 1, false)
 """
+
+
+def punct_clean_sql(marks) -> str:
+    """Reference SQL of cleaning with the given effective marks."""
+    listed = ", ".join("'" + m.replace("'", "''") + "'" for m in sorted(set(marks)))
+    test = f"NOT coalesce(regexp_replace(a.result, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') IN ({listed}), false)"
+    return f"""
+WITH docs AS (SELECT DISTINCT ON (doc_id) doc_id, tokens FROM token_docs),
+kept AS (SELECT doc_id, list_filter(coalesce(tokens, []), lambda a: {test}) AS toks FROM docs),
+rows AS (SELECT doc_id, unnest(toks) AS a, generate_subscripts(toks, 1) - 1 AS pos FROM kept)
+SELECT doc_id, CAST(pos AS INTEGER) AS pos, a.result AS token, a."begin" AS begin_pos, a."end" AS end_pos,
+       a.metadata['sentence'] AS sentence
+FROM rows
+"""
+
+
+# Survivors when only full stop, comma, semicolon and colon are marks.
+PUNCT_CLEAN_CUSTOM_SQL = punct_clean_sql(CUSTOM_MARKS)
+# Survivors of default cleaning sparing ? and !.
+PUNCT_CLEAN_EXCEPTIONS_SQL = punct_clean_sql([m for m in punctuation.DEFAULT_MARKS if m not in ("?", "!")])
+
+
+def camel_split_sql(disable_numbers: bool) -> str:
+    """Reference SQL of camel-case splitting: a marker is inserted at every
+    boundary by global replacements in a fixed order, then the token is split
+    at the markers; a piece's begin is the token's begin plus the lengths of
+    the pieces before it."""
+    passes = (
+        [r"([^A-Z])([A-Z])", r"([A-Z])([A-Z][a-z])"]
+        if disable_numbers
+        else [r"([A-Z0-9])([A-Z][a-z])", r"([a-z])([A-Z])", r"([A-Za-z])([0-9])"]
+    )
+    marked = "coalesce(t.result, '')"
+    for p in passes:
+        marked = f"regexp_replace({marked}, '{p}', '\\1' || chr(57344) || '\\2', 'g')"
+    return f"""
+WITH docs AS (SELECT DISTINCT ON (doc_id) doc_id, tokens FROM token_docs),
+typed AS (
+  SELECT doc_id, list_filter(coalesce(tokens, []), lambda a: a.annotatorType = 'token') AS toks FROM docs
+),
+tok AS (SELECT doc_id, unnest(toks) AS t, generate_subscripts(toks, 1) - 1 AS parent FROM typed),
+marked AS (
+  SELECT doc_id, parent, t."begin" AS b,
+         list_filter(string_split({marked}, chr(57344)), lambda p: length(p) > 0) AS parts
+  FROM tok
+),
+pieces AS (SELECT doc_id, parent, b, parts, unnest(parts) AS piece, generate_subscripts(parts, 1) AS k FROM marked),
+spans AS (
+  SELECT doc_id, parent, piece, k, b + length(array_to_string(list_slice(parts, 1, k - 1), '')) AS begin_pos
+  FROM pieces
+)
+SELECT doc_id, CAST(row_number() OVER (PARTITION BY doc_id ORDER BY parent, k) - 1 AS INTEGER) AS pos, piece,
+       CAST(begin_pos AS INTEGER) AS begin_pos, CAST(begin_pos + length(piece) - 1 AS INTEGER) AS end_pos,
+       CAST(parent AS INTEGER) AS parent
+FROM spans
+"""
+
+
+# Pieces of the default split and of the split that ignores digits.
+CAMEL_SPLIT_SQL = camel_split_sql(False)
+CAMEL_SPLIT_NO_NUMBERS_SQL = camel_split_sql(True)
