@@ -348,3 +348,57 @@ FROM staged
 WORD_VECTOR_ROW_AUDIT_SQL = row_audit_sql("word_vecs", WORD_COLUMNS, A.WORD_EMBEDDINGS)
 # The same audit for the sentence-vector table.
 SENTENCE_VECTOR_ROW_AUDIT_SQL = row_audit_sql("sentence_vecs", SENTENCE_COLUMNS, A.SENTENCE_EMBEDDINGS)
+
+
+def combine_sql(table: str, columns: Sequence[str], expected_type: str, mode: str, text_name: str, drop_piece_id: bool) -> str:
+    """Reference SQL of combining ``columns`` of ``table`` position by position.
+
+    The float32 sum is written out term by term (DuckDB keeps FLOAT + FLOAT
+    in float32), then divided in double and cast back to float32.
+    """
+    mode = V.normalize_mode(mode)
+    names = [f"x{i}" for i in range(len(columns))]
+    typed = ",\n    ".join(
+        f"list_filter(coalesce({c}, []), lambda a: a.annotatorType = '{expected_type}') AS {n}" for c, n in zip(columns, names)
+    )
+    same = " AND ".join(f"len({n}) = len({names[0]})" for n in names[1:]) or "true"
+    vals = [f"{n}[i].embeddings[d]" for n in names]
+    if mode == V.AVERAGE:
+        total = "CAST(0 AS FLOAT)" + "".join(f" + coalesce({v}, CAST(0 AS FLOAT))" for v in vals)
+        count = " + ".join(f"CAST({v} IS NOT NULL AS INTEGER)" for v in vals)
+        value = f"CAST(CAST({total} AS DOUBLE) / ({count}) AS FLOAT)"
+    elif len(vals) == 1:
+        value = vals[0]
+    else:
+        value = ("greatest" if mode == V.MAX else "least") + "(" + ", ".join(vals) + ")"
+    width = "greatest(" + ", ".join(f"coalesce(len({n}[i].embeddings), 0)" for n in names) + ")" if len(names) > 1 else f"coalesce(len({names[0]}[i].embeddings), 0)"
+    first = names[0]
+    extra = ""
+    if drop_piece_id:
+        extra = (
+            f",\n       map_from_entries(list_filter(map_entries({first}[i].metadata), lambda e: e.key <> 'pieceId')) AS metadata"
+        )
+    return f"""
+WITH docs AS (SELECT DISTINCT ON (doc_id) * FROM {table}),
+typed AS (
+  SELECT doc_id,
+    {typed}
+  FROM docs
+),
+aligned AS (SELECT * FROM typed WHERE {same} AND len({first}) > 0),
+positions AS (SELECT *, unnest(range(1, len({first}) + 1)) AS i FROM aligned)
+SELECT doc_id, CAST(i - 1 AS INTEGER) AS pos, {first}[i]."begin" AS begin_pos, {first}[i]."end" AS end_pos,
+       {first}[i].result AS {text_name},
+       list_transform(range(1, {width} + 1), lambda d: {value}) AS vector{extra}
+FROM positions
+"""
+
+
+# Element-wise mean, maximum and minimum of the three word encoders per token.
+WORD_VECTORS_AVG_SQL = combine_sql("word_vecs", WORD_COLUMNS, A.WORD_EMBEDDINGS, V.AVERAGE, "token", True)
+WORD_VECTORS_MAX_SQL = combine_sql("word_vecs", WORD_COLUMNS, A.WORD_EMBEDDINGS, V.MAX, "token", False)
+WORD_VECTORS_MIN_SQL = combine_sql("word_vecs", WORD_COLUMNS, A.WORD_EMBEDDINGS, V.MIN, "token", False)
+# The same for the two sentence encoders per sentence.
+SENTENCE_VECTORS_AVG_SQL = combine_sql("sentence_vecs", SENTENCE_COLUMNS, A.SENTENCE_EMBEDDINGS, V.AVERAGE, "sentence", False)
+SENTENCE_VECTORS_MAX_SQL = combine_sql("sentence_vecs", SENTENCE_COLUMNS, A.SENTENCE_EMBEDDINGS, V.MAX, "sentence", False)
+SENTENCE_VECTORS_MIN_SQL = combine_sql("sentence_vecs", SENTENCE_COLUMNS, A.SENTENCE_EMBEDDINGS, V.MIN, "sentence", False)
