@@ -279,10 +279,15 @@ WHERE coalesce(a."end" - a."begin" + 1 <> length(a.result) OR a."begin" < 0 OR a
 """
 
 
+def is_mark_sql(expr: str, marks) -> str:
+    """SQL test: the text, trimmed of characters up to U+0020, is a mark."""
+    listed = ", ".join("'" + m.replace("'", "''") + "'" for m in sorted(set(marks)))
+    return f"coalesce(regexp_replace({expr}, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') IN ({listed}), false)"
+
+
 def punct_clean_sql(marks) -> str:
     """Reference SQL of cleaning with the given effective marks."""
-    listed = ", ".join("'" + m.replace("'", "''") + "'" for m in sorted(set(marks)))
-    test = f"NOT coalesce(regexp_replace(a.result, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') IN ({listed}), false)"
+    test = "NOT " + is_mark_sql("a.result", marks)
     return f"""
 WITH docs AS (SELECT DISTINCT ON (doc_id) doc_id, tokens FROM token_docs),
 kept AS (SELECT doc_id, list_filter(coalesce(tokens, []), lambda a: {test}) AS toks FROM docs),
@@ -299,19 +304,30 @@ PUNCT_CLEAN_CUSTOM_SQL = punct_clean_sql(CUSTOM_MARKS)
 PUNCT_CLEAN_EXCEPTIONS_SQL = punct_clean_sql([m for m in punctuation.DEFAULT_MARKS if m not in ("?", "!")])
 
 
-def camel_split_sql(disable_numbers: bool) -> str:
-    """Reference SQL of camel-case splitting: a marker is inserted at every
-    boundary by global replacements in a fixed order, then the token is split
-    at the markers; a piece's begin is the token's begin plus the lengths of
-    the pieces before it."""
+def camel_marked_sql(expr: str, disable_numbers: bool = False) -> str:
+    """SQL that puts the marker U+E000 at every camel-case boundary of a text
+    (global replacements in a fixed order)."""
     passes = (
         [r"([^A-Z])([A-Z])", r"([A-Z])([A-Z][a-z])"]
         if disable_numbers
         else [r"([A-Z0-9])([A-Z][a-z])", r"([a-z])([A-Z])", r"([A-Za-z])([0-9])"]
     )
-    marked = "coalesce(t.result, '')"
     for p in passes:
-        marked = f"regexp_replace({marked}, '{p}', '\\1' || chr(57344) || '\\2', 'g')"
+        expr = f"regexp_replace({expr}, '{p}', '\\1' || chr(57344) || '\\2', 'g')"
+    return expr
+
+
+def camel_pieces_sql(expr: str, disable_numbers: bool = False) -> str:
+    """SQL list of the non-empty camel-case pieces of a text."""
+    return f"list_filter(string_split({camel_marked_sql(expr, disable_numbers)}, chr(57344)), lambda p: length(p) > 0)"
+
+
+def camel_split_sql(disable_numbers: bool) -> str:
+    """Reference SQL of camel-case splitting: a marker is inserted at every
+    boundary by global replacements in a fixed order, then the token is split
+    at the markers; a piece's begin is the token's begin plus the lengths of
+    the pieces before it."""
+    marked = camel_marked_sql("coalesce(t.result, '')", disable_numbers)
     return f"""
 WITH docs AS (SELECT DISTINCT ON (doc_id) doc_id, tokens FROM token_docs),
 typed AS (
