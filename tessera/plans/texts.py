@@ -117,7 +117,7 @@ def identifier_pieces(df: DataFrame, *extra: str) -> DataFrame:
     )
 
 
-def identifier_clean_subtokens(spark: SparkSession, root: str) -> DataFrame:
+def identifier_clean_pieces(spark: SparkSession, root: str) -> DataFrame:
     """The pieces that remain once identifiers are split and punctuation
     pieces dropped, with spans and parent token ordinals."""
     return identifier_pieces(raw_texts(spark, root, ["text"]))
@@ -127,7 +127,14 @@ def identifier_clean_subtokens_job(spark: SparkSession, root: str, out: str) ->
     """Write the identifier piece table to ``out`` and return it."""
     from .output import write_table
 
-    return write_table(identifier_clean_subtokens(spark, root), out)
+    return write_table(identifier_clean_pieces(spark, root), out)
+
+
+def identifier_clean_subtokens(spark: SparkSession, root: str) -> DataFrame:
+    """The identifier piece table, written under the session's work folder."""
+    from .output import job_folder
+
+    return identifier_clean_subtokens_job(spark, root, job_folder(spark, "identifier_clean_subtokens"))
 
 
 # Reference SQL (DuckDB, tables as views named by table): each non-blank
@@ -137,3 +144,60 @@ WITH t AS (SELECT DISTINCT ON (text_id) text_id, text FROM texts)
 SELECT text_id, text AS document, 0 AS begin_pos, CAST(length(text) - 1 AS INTEGER) AS end_pos
 FROM t WHERE regexp_matches(text, '[^ \t\n\x0B\f\r]')
 """
+
+
+# Reference SQL for span finding (DuckDB).  Tokens use the tokenizer's
+# pattern: a non-edge core, or a run of edge characters.
+TOKEN_PATTERN_SQL = (
+    r"""'[^ \t\n\x0B\f\r.,;:!?*\-()"''](?:[^ \t\n\x0B\f\r]*[^ \t\n\x0B\f\r.,;:!?*\-()"''])?|[.,;:!?*\-()"'']+'"""
+)
+
+# A text is an alternation of tokens and white-space runs, so a running sum
+# of item lengths gives each token's begin offset; white space is dropped.
+TOKEN_SPANS_CTE_SQL = f"""
+t AS (
+  SELECT DISTINCT ON (text_id) text_id, text FROM texts WHERE regexp_matches(text, '[^ \\t\\n\\x0B\\f\\r]')
+),
+listed AS (
+  SELECT text_id, regexp_extract_all(text, {TOKEN_PATTERN_SQL} || '|[ \\t\\n\\x0B\\f\\r]+') AS l FROM t
+),
+items AS (SELECT text_id, unnest(l) AS item, generate_subscripts(l, 1) AS k FROM listed),
+placed AS (
+  SELECT text_id, item, k,
+         sum(length(item)) OVER (PARTITION BY text_id ORDER BY k ROWS UNBOUNDED PRECEDING) - length(item) AS b
+  FROM items
+),
+toks AS (
+  SELECT text_id, item AS token, b, row_number() OVER (PARTITION BY text_id ORDER BY k) - 1 AS parent
+  FROM placed WHERE NOT regexp_matches(item, '^[ \\t\\n\\x0B\\f\\r]+$')
+)"""
+
+# Tokens of each whole text with spans.
+TOKENIZE_SQL = f"""
+WITH {TOKEN_SPANS_CTE_SQL}
+SELECT text_id, CAST(parent AS INTEGER) AS pos, token, CAST(b AS INTEGER) AS begin_pos,
+       CAST(b + length(token) - 1 AS INTEGER) AS end_pos
+FROM toks
+"""
+
+
+def _identifier_clean_subtokens_sql() -> str:
+    from .tokens import camel_pieces_sql, is_mark_sql
+
+    return f"""
+WITH {TOKEN_SPANS_CTE_SQL},
+split AS (SELECT text_id, parent, b, {camel_pieces_sql("token")} AS parts FROM toks),
+pieces AS (SELECT text_id, parent, b, parts, unnest(parts) AS piece, generate_subscripts(parts, 1) AS j FROM split),
+kept AS (
+  SELECT text_id, parent, j, piece, b + length(array_to_string(list_slice(parts, 1, j - 1), '')) AS begin_pos
+  FROM pieces WHERE NOT {is_mark_sql("piece", punctuation.DEFAULT_MARKS)}
+)
+SELECT text_id, CAST(row_number() OVER (PARTITION BY text_id ORDER BY parent, j) - 1 AS INTEGER) AS pos, piece,
+       CAST(begin_pos AS INTEGER) AS begin_pos, CAST(begin_pos + length(piece) - 1 AS INTEGER) AS end_pos,
+       CAST(parent AS INTEGER) AS parent
+FROM kept
+"""
+
+
+# Pieces of whole-text tokens after camel-case splitting and punctuation removal.
+IDENTIFIER_CLEAN_SUBTOKENS_SQL = _identifier_clean_subtokens_sql()
