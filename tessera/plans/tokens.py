@@ -354,3 +354,18 @@ FROM spans
 # Pieces of the default split and of the split that ignores digits.
 CAMEL_SPLIT_SQL = camel_split_sql(False)
 CAMEL_SPLIT_NO_NUMBERS_SQL = camel_split_sql(True)
+
+
+# Per document: all annotations, token annotations, survivors of default
+# cleaning and camel-case pieces.
+ANNOTATION_COUNTS_SQL = f"""
+WITH docs AS (SELECT DISTINCT ON (doc_id) doc_id, coalesce(tokens, []) AS toks FROM token_docs),
+typed AS (SELECT doc_id, toks, list_filter(toks, lambda a: a.annotatorType = 'token') AS tt FROM docs)
+SELECT doc_id,
+       CAST(len(toks) AS INTEGER) AS n_all,
+       CAST(len(tt) AS INTEGER) AS n_tokens,
+       CAST(len(list_filter(toks, lambda a: NOT {is_mark_sql("a.result", punctuation.DEFAULT_MARKS)})) AS INTEGER) AS n_clean,
+       CAST(coalesce(list_sum(list_transform(tt, lambda a: len({camel_pieces_sql("coalesce(a.result, '')")}))), 0) AS INTEGER)
+         AS n_pieces
+FROM typed
+"""
