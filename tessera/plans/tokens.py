@@ -369,3 +369,25 @@ SELECT doc_id,
          AS n_pieces
 FROM typed
 """
+
+
+# Token annotations rebuilt per document, metadata holding only the ordinal.
+TOKEN_PACK_SQL = """
+WITH docs AS (SELECT DISTINCT ON (doc_id) doc_id, tokens FROM token_docs),
+typed AS (SELECT doc_id, list_filter(coalesce(tokens, []), lambda a: a.annotatorType = 'token') AS tt FROM docs)
+SELECT doc_id, list_transform(tt, lambda a, i: {'annotatorType': 'token', 'begin': a."begin", 'end': a."end",
+       'result': a.result, 'metadata': MAP {'token': CAST(i - 1 AS VARCHAR)}}) AS tokens
+FROM typed
+"""
+
+# Survivors of default cleaning as token annotations, metadata unchanged.
+PUNCT_CLEAN_COLUMN_SQL = f"""
+WITH docs AS (SELECT DISTINCT ON (doc_id) doc_id, tokens FROM token_docs),
+kept AS (
+  SELECT doc_id, list_filter(coalesce(tokens, []), lambda a: NOT {is_mark_sql("a.result", punctuation.DEFAULT_MARKS)}) AS k
+  FROM docs
+)
+SELECT doc_id, list_transform(k, lambda a: {{'annotatorType': 'token', 'begin': a."begin", 'end': a."end",
+       'result': a.result, 'metadata': a.metadata}}) AS cleaned
+FROM kept
+"""
