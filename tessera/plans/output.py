@@ -1,27 +1,22 @@
 """Where jobs write their tables.
 
-Jobs write under the shared folder that the cluster names in
-``spark.checkpoint.dir``.  Only when the session has none (a local run) is a
-fresh folder made and set as the checkpoint directory.
+Jobs write under a folder that the driver and all executors share: the one the
+cluster names in ``spark.checkpoint.dir``, else the context's checkpoint
+folder, else one below the session's warehouse.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-CHECKPOINT_CONF = "spark.checkpoint.dir"
-
 
 def work_root(spark: SparkSession) -> str:
-    """The shared work folder of this session, set only if unset."""
-    root = spark.conf.get(CHECKPOINT_CONF, None)
+    """The shared work folder of this session."""
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="run-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-        spark.sparkContext.setCheckpointDir(root)
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
     return root.rstrip("/")
 
 
@@ -32,8 +27,9 @@ def job_folder(spark: SparkSession, job: str) -> str:
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     """Write a Parquet table and return it read back from storage."""
+    schema = df.schema
     df.write.mode(mode).parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(schema).parquet(path)
 
 
 def _fs(spark: SparkSession, path: str):
