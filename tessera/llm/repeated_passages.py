@@ -13,10 +13,11 @@ the left; those that agree far enough are repeats, neighbours in the order or no
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -224,7 +225,9 @@ def repeated_spans(documents: DataFrame, sorted_together: int = SORTED_TOGETHER)
     found = keep(_occurrences(documents), "anchors")
     place = F.xxhash64("doc_id", "at")
     repeated = found.groupBy("anchor").agg(F.min(place).alias("low"), F.max(place).alias("high")).where("low != high")
-    found = keep(found.join(repeated.select("anchor"), "anchor"), "anchors")
+    # Kept first, so that the join can split an anchor that very many texts hold.
+    repeated = keep(repeated.select("anchor"), "repeated-anchors")
+    found = keep(found.join(repeated, "anchor"), "anchors")
     place = F.struct("doc_id", "at")
     kinds = found.groupBy("anchor", "around").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     kinds = keep(kinds.select("anchor", "around", "first.*", (F.col("first") != F.col("last")).alias("again")), "anchor-kinds")
@@ -243,10 +246,10 @@ def repeated_spans(documents: DataFrame, sorted_together: int = SORTED_TOGETHER)
     return found.join(reach, ["anchor", "around"]).groupBy("doc_id").agg(F.collect_set(span).alias("spans"))
 
 
-def merged(spans: list[dict] | None, size: int) -> list[tuple[int, int]]:
+def merged(spans: Iterable[dict] | None, size: int) -> list[tuple[int, int]]:
     """Spans in order, those that overlap or touch as one, none past the end."""
     out: list[tuple[int, int]] = []
-    for begin, end in sorted((s["begin"], min(s["end"], size)) for s in spans or ()):
+    for begin, end in sorted((s["begin"], min(s["end"], size)) for s in (() if spans is None else spans)):
         if out and begin <= out[-1][1]:
             out[-1] = out[-1][0], max(out[-1][1], end)
         else:
@@ -269,7 +272,7 @@ def remove_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
     """
 
     @F.pandas_udf("string")
-    def cut(texts, spans):
+    def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
         rows = []
         for value, found in zip(texts, spans):
             if value is None or found is None:
@@ -277,8 +280,6 @@ def remove_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
                 continue
             data = value.encode()
             rows.append(without(data, merged(found, len(data))).decode("utf-8", "ignore"))
-        import pandas as pd
-
         return pd.Series(rows, dtype=object)
 
     joined = documents.join(repeated_spans(documents.select("doc_id", F.col(text).alias("text"))), "doc_id", "left")
