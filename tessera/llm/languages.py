@@ -26,6 +26,8 @@ DISCOUNT = 0.75
 #: A language keeps those that make up at least (languages / MODEL_GRAMS) of it,
 #: so the bound holds whatever the corpus size.
 MODEL_GRAMS = 1_000_000
+#: Sequences that a task holds before it adds them up.
+HELD_GRAMS = 1_000_000
 UNDETERMINED = "und"
 BLOCK_CHARS = 1 << 20
 _NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -70,22 +72,29 @@ def count_grams(documents: DataFrame) -> DataFrame:
         held: dict[str, list] = {}
         size = 0
 
-        def flush():
+        def add_up() -> int:
             for lang, parts in held.items():
-                keys, counts = _sum(np.concatenate([k for k, _ in parts]), np.concatenate([c for _, c in parts]))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([lang] * len(keys), pa.string()), pa.array(keys.view(np.int64)), pa.array(counts)],
-                    ["lang", "gram", "n"],
-                )
+                if len(parts) > 1:
+                    held[lang] = [_sum(np.concatenate([k for k, _ in parts]), np.concatenate([c for _, c in parts]))]
+            return sum(len(keys) for parts in held.values() for keys, _ in parts)
+
+        def flush() -> Iterator[pa.RecordBatch]:
+            add_up()
+            for lang, [(keys, counts)] in held.items():
+                columns = [pa.array([lang] * len(keys), pa.string()), pa.array(keys.view(np.int64)), pa.array(counts)]
+                yield pa.RecordBatch.from_arrays(columns, ["lang", "gram", "n"])
+            held.clear()
 
         for batch in batches:
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 keys, counts = gram_totals(letters(text.as_py()))
                 held.setdefault(lang, []).append((keys, counts))
                 size += len(keys)
-                if size > 4_000_000:
-                    yield from flush()
-                    held, size = {}, 0
+                if size > HELD_GRAMS:
+                    size = add_up()
+                    if size > HELD_GRAMS // 2:
+                        yield from flush()
+                        size = 0
         yield from flush()
 
     rows = documents.where("lang is not null and text is not null").select("lang", "text")
