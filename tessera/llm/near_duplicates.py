@@ -97,10 +97,9 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     rows = keep(sketches(documents), "sketches")
     filled = rows.where("set_key is not null")
-    classes = filled.groupBy("set_key").agg(F.min("doc_id").alias("class_id"))
-    # The first row of each class stands for it.
-    first = filled.groupBy("set_key").agg(F.min_by(F.struct("doc_id", "n_shingles", "bands"), "doc_id").alias("r")).select("r.*")
-    banded = keep(first, "classes").select("doc_id", "bands", F.posexplode("bands").alias("band", "key"))
+    # The first row of each class stands for it; equal sets have equal bands.
+    classes = keep(filled.groupBy("set_key").agg(F.min("doc_id").alias("class_id"), F.first("bands").alias("bands")), "classes")
+    banded = classes.select(F.col("class_id").alias("doc_id"), F.posexplode("bands").alias("band", "key"))
     shared_keys = banded.groupBy("band", "key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band", "key")
     members = keep(banded.join(shared_keys, ["band", "key"]), "buckets")
 
@@ -131,7 +130,8 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     found = connected_components(links).withColumnRenamed("node", "doc_id")
     apart = live.join(found, "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id"))
     mixed = apart.groupBy("band", "key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("band", "key")
-    apart = keep(apart.join(mixed, ["band", "key"]), "apart")
+    bands = classes.select(F.col("class_id").alias("doc_id"), "bands")
+    apart = keep(apart.join(mixed, ["band", "key"]).join(bands, "doc_id"), "apart")
     band = F.filter(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.get("x.bands", i) == F.get("y.bands", i))[0]
     across = apart.alias("x").join(
         apart.alias("y"),
@@ -140,7 +140,7 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     across = _confirmed(across.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")), sets, percent)
     groups = connected_components(links.unionByName(keep(across, "links")))
 
-    named = classes.join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
+    named = classes.select("set_key", "class_id").join(groups.withColumnRenamed("node", "class_id"), "class_id", "left")
     named = named.select("set_key", F.coalesce("component", "class_id").alias("component_id"))
     component = F.coalesce("component_id", "doc_id")
     return rows.join(named, "set_key", "left").select(
