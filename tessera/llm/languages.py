@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .tables import in_part, read
+from .tables import in_part, read, text_batches
 
 ORDER = 4
 DISCOUNT = 0.75
@@ -215,6 +215,7 @@ def build_model(counts: pd.DataFrame) -> LanguageModel:
 
 def train(documents: DataFrame, model_grams: int = MODEL_GRAMS) -> LanguageModel:
     """Fit the models to all ``lang, text`` rows that have both."""
+    text_batches(documents.sparkSession)
     counts = count_grams(documents).persist()
     totals = {row["lang"]: row["total"] for row in counts.groupBy("lang").agg(F.sum("n").alias("total")).collect()}
     least = F.lit(None).cast("double")

@@ -10,8 +10,21 @@ from ..plans.output import job_folder, write_table
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
+#: Rows that go to Python at a time.  Texts are long: Spark's default of 10,000
+#: rows makes batches of tens of megabytes, held several times over in each task.
+BATCH_ROWS = 1000
+
+
+def text_batches(spark: SparkSession) -> None:
+    """Make the session send texts to Python in small batches, unless it has smaller ones."""
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, BATCH_ROWS)
+
+
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One Parquet table of a corpus folder."""
+    text_batches(spark)
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
@@ -21,6 +34,7 @@ def keep(df: DataFrame, job: str) -> DataFrame:
     Later steps then restart from these files, not from the beginning, when
     executors are lost.
     """
+    text_batches(df.sparkSession)
     return write_table(df, job_folder(df.sparkSession, job))
 
 
