@@ -169,7 +169,7 @@ def _improve(bin_: list[int], gap: int, pool: _Shelf, sizes: list[int]) -> int:
             # One for two: the second fills what the first leaves.
             half = pool.largest(space // 2)
             second = pool.largest(space - half) if half else 0
-            twice = second == half and len(pool.items[half]) < 2
+            twice = second and second == half and len(pool.items[half]) < 2
             if second and not twice and space - half - second < best_gap:
                 best_gap, leaving, coming = space - half - second, out, (half, second)
         if not best_gap:
