@@ -10,6 +10,7 @@ still underfull in any shard meets in fewer shards on the next level.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -26,6 +27,8 @@ END_OF_TEXT = 1
 SHARD_PIECES = 20_000
 REMEMBERED_WORDS = 300_000
 LONGEST_REMEMBERED = 64
+#: Latin letters, then marks other than the apostrophe, which the tokenizer splits there.
+_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?]*)")
 # Python splits at these four separators, the tokenizer does not.
 _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 
@@ -41,16 +44,32 @@ class WordIds(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(file)
+        #: How the model writes each letter, byte by byte.
+        self.spelling = {code: self.tokenizer.pre_tokenizer.pre_tokenize_str(chr(code))[0][0] for code in range(0xC0, 0x250)}
 
     def encode(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return b"".join(i.to_bytes(4, "little") for i in ids)
 
     def __missing__(self, word: str) -> bytes:
-        ids = self.encode(word)
+        ids = self.older.get(word)
+        if ids is None:
+            # Upper case and the marks behind a word make no new entry for the tokenizer.
+            parts = _PLAIN.fullmatch(word)
+            lower = parts and parts[1].lower()
+            if not parts:
+                ids = self.encode(word)
+            elif lower == word:
+                # Letters alone are one unit of the model, which needs no other step.
+                ids = b"".join(token.id.to_bytes(4, "little") for token in self.tokenizer.model.tokenize(word.translate(self.spelling)))
+            else:
+                ids = self[lower] + (self[parts[2]] if parts[2] else b"")
         if len(word) <= LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED_WORDS:
+                # Words in use come back from here; the others go with the next change.
+                self.older = dict(self)
                 self.clear()
             self[word] = ids
         return ids
