@@ -1,8 +1,7 @@
 """Writing and reading web archives.
 
-An archive is a text file of uncompressed WARC records.  Its last records end
-like all others, so Spark's text writer can lay records end to end.  The reader
-checks each record; where one is damaged it goes on at the next version line
+An archive is a gzip file of WARC records.  Each record ends with the same mark,
+so Spark's text writer can lay records end to end.  The reader checks each record; where one is damaged it goes on at the next version line
 whose record holds and reports the bytes in between.
 """
 
@@ -12,7 +11,9 @@ import base64
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +28,7 @@ RECORD_END = "\r\n\r\n"
 LEAST_REVISIT = 0
 #: One archive file holds at most this many records; a file is read as a whole.
 FILE_RECORDS = 2_000
+CHUNK = 1 << 16
 _LENGTH = re.compile(rb"(?im)^Content-Length:[ \t]*(\d+)[ \t]*\r$")
 RECORD_SCHEMA = "file string, at long, size long, problem string, page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 
@@ -106,6 +108,29 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, str, dict | None]]:
         yield gap, len(data) - gap, problem, None
 
 
+def unpack(data: bytes) -> tuple[bytes, list[tuple[int, int]]]:
+    """Content of a file, gzip or plain, and the compressed stretches that were lost.
+
+    After a damaged gzip member, reading goes on at the next one that begins.
+    """
+    if not data.startswith(b"\x1f\x8b"):
+        return data, []
+    out, lost, at = [], [], 0
+    while at < len(data):
+        member, place = zlib.decompressobj(31), at
+        try:
+            while not member.eof and place < len(data):
+                out.append(member.decompress(data[place : place + CHUNK]))
+                place += CHUNK
+            at = min(place, len(data)) - len(member.unused_data)
+        except zlib.error:
+            following = data.find(b"\x1f\x8b\x08", place + 1)
+            following = len(data) if following < 0 else following
+            lost.append((place, following - place))
+            at = following
+    return b"".join(out), lost
+
+
 def write_archives(pages: DataFrame, path: str, file_records: int = FILE_RECORDS) -> None:
     """Write ``page_id, url, html`` rows as archives below a folder.
 
@@ -129,7 +154,7 @@ def write_archives(pages: DataFrame, path: str, file_records: int = FILE_RECORDS
     written = joined.select("page_id", "url", "html", "first").mapInArrow(records, "record binary")
     written.select(F.col("record").cast("string").alias("value")).write.option("lineSep", RECORD_END).option(
         "maxRecordsPerFile", file_records
-    ).text(path)
+    ).option("compression", "gzip").text(path)
 
 
 def _number(name: str | None) -> int | None:
@@ -140,14 +165,16 @@ def _number(name: str | None) -> int | None:
 def read_archives(spark: SparkSession, path: str, with_payload: bool = True) -> DataFrame:
     """Every record below a folder, and every damaged stretch with ``problem`` set.
 
-    ``file, at, size`` say where it stands.  A payload is null in revisits and gaps.
+    ``file, at, size`` say where it stands in the unpacked file.  A payload is null in revisits and gaps.
     """
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for file, content in zip(batch.column(0).to_pylist(), batch.column(1)):
                 rows = []
-                for at, size, problem, fields in salvage(content.as_py()):
+                data, lost = unpack(content.as_py())
+                damaged = [(at, size, "compressed bytes lost", None) for at, size in lost]
+                for at, size, problem, fields in chain(salvage(data), damaged):
                     f = fields or {}
                     stored = f.get("WARC-Type") == "response" and with_payload
                     rows.append(

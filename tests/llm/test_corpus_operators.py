@@ -1,5 +1,6 @@
 """The corpus operators against brute force and exact round trips, on rows made here."""
 
+import gzip
 import hashlib
 import os
 import random
@@ -233,3 +234,8 @@ def test_archives_round_trip_and_survive_damage(spark, scratch_dir):
     found = list(warc.salvage(data))
     assert [bool(problem) for _, _, problem, _ in found] == [False, True, False]
     assert sum(size for _, size, _, _ in found) == len(data)
+    # The same in compressed form, with a member damaged.
+    members = [gzip.compress(part) for part in parts]
+    members[1] = members[1][:20] + b"\xff" * 30 + members[1][50:]
+    unpacked, lost = warc.unpack(b"".join(members))
+    assert lost and [f["WARC-Page"] for _, _, problem, f in warc.salvage(unpacked) if not problem] == ["<urn:page:0>", "<urn:page:2>"]
