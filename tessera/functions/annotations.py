@@ -8,7 +8,7 @@ Spark ``Column`` expression, so it runs inside the JVM on executors.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -87,3 +87,12 @@ def results(col: Column) -> Column:
 def metadata_value(a: Column, key: str) -> Column:
     """A metadata value of an annotation, null when the map or key is absent."""
     return F.try_element_at(a["metadata"], F.lit(key))
+
+
+def exploded(df: DataFrame, key: str, column: str, name: str) -> DataFrame:
+    """``key, pos, name``: one row per element of an array column, its place first.
+
+    For a plain ``posexplode`` Spark also filters on the array's size before it,
+    which computes the column, a whole pipeline perhaps, a second time.
+    """
+    return df.select(key, F.posexplode_outer(column).alias("pos", name)).where("pos is not null")

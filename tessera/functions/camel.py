@@ -68,17 +68,21 @@ def token_pieces(result: Column, begin: Column, parent: Column, disable_numbers:
     A piece begins at the token's begin plus its offset in the token and ends
     at begin + length - 1; the token's own end is not used.
     """
-    parts = split_text(result, disable_numbers)
-    return F.zip_with(
-        parts,
-        _offsets(parts),
-        lambda p, o: F.struct(
-            p.alias("piece"),
-            (begin + o).cast("int").alias("begin"),
-            (begin + o + F.length(p) - 1).cast("int").alias("end"),
-            parent.cast("int").alias("parent"),
-        ),
-    )
+
+    def placed(parts: Column) -> Column:
+        return F.zip_with(
+            parts,
+            _offsets(parts),
+            lambda p, o: F.struct(
+                p.alias("piece"),
+                (begin + o).cast("int").alias("begin"),
+                (begin + o + F.length(p) - 1).cast("int").alias("end"),
+                parent.cast("int").alias("parent"),
+            ),
+        )
+
+    # Through an array of one, so that the token is split once for both uses.
+    return F.transform(F.array(split_text(result, disable_numbers)), placed)[0]
 
 
 def split_tokens(tokens: Column, disable_numbers: bool = False) -> Column:

@@ -2,6 +2,7 @@
 
 from .aggregate import Aggregator, SentenceEmbeddingsAggregator, WordEmbeddingsAggregator
 from .camel import CamelCaseTokenizer
+from .embeddings import SentenceEmbeddings, WordEmbeddings
 from .punctuation import PunctuationCleaner
 from .text import DocumentAssembler, SentenceDetector, Tokenizer
 
@@ -11,7 +12,9 @@ __all__ = [
     "DocumentAssembler",
     "PunctuationCleaner",
     "SentenceDetector",
+    "SentenceEmbeddings",
     "SentenceEmbeddingsAggregator",
     "Tokenizer",
+    "WordEmbeddings",
     "WordEmbeddingsAggregator",
 ]

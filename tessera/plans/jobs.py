@@ -76,7 +76,7 @@ def saved_model(pipeline: Pipeline, sample: DataFrame, path: str) -> PipelineMod
 
 
 def piece_rows(annotated: DataFrame, col: str = "pieces") -> DataFrame:
-    exploded = annotated.select("text_id", F.posexplode(col).alias("pos", "a"))
+    exploded = A.exploded(annotated, "text_id", col, "a")
     return exploded.select(
         "text_id",
         F.col("pos").cast("int").alias("pos"),
@@ -88,7 +88,7 @@ def piece_rows(annotated: DataFrame, col: str = "pieces") -> DataFrame:
 
 
 def token_rows(annotated: DataFrame, col: str) -> DataFrame:
-    exploded = annotated.select("text_id", F.posexplode(col).alias("pos", "a"))
+    exploded = A.exploded(annotated, "text_id", col, "a")
     return exploded.select(
         "text_id",
         F.col("pos").cast("int").alias("pos"),
@@ -226,7 +226,7 @@ def _combine_job(spark, root, table, columns, expected_type, text_name, out) ->
     )
     write_table(quarantine, f"{out}/quarantine")
     combined = V.with_combined(df, columns, expected_type, V.AVERAGE, "__c")
-    rows = combined.select("doc_id", F.posexplode("__c").alias("pos", "p")).select(
+    rows = A.exploded(combined, "doc_id", "__c", "p").select(
         "doc_id",
         F.col("pos").cast("int").alias("pos"),
         F.col("p.begin").alias("begin_pos"),

@@ -34,7 +34,7 @@ def combined_positions(
 ) -> DataFrame:
     """One row per combined position of aligned rows: key, pos, p (struct)."""
     combined = V.with_combined(df.select(key, *columns), columns, expected_type, mode, "__combined")
-    return combined.select(key, F.posexplode("__combined").alias("pos", "p"))
+    return A.exploded(combined, key, "__combined", "p")
 
 
 def _word_rows(spark, root, mode, with_metadata=False) -> DataFrame:
