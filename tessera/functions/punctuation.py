@@ -20,7 +20,7 @@ from . import annotations as A
 DEFAULT_MARKS: tuple[str, ...] = tuple("!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~")
 
 # Characters removed by the comparison trim: U+0000 to U+0020.
-_TRIM_CHARS = "".join(chr(c) for c in range(0x21))
+TRIM_CHARS = "".join(chr(c) for c in range(0x21))
 
 
 def mark_problem(mark) -> str | None:
@@ -40,7 +40,7 @@ def validate_marks(marks: Iterable[str], what: str = "punctuations") -> list[str
     for m in marks:
         problem = mark_problem(m)
         if problem:
-            raise ValueError(f"All elements in {what} must be one character or a backslash pair: {problem}")
+            raise ValueError(f"{what}: {problem}")
     return marks
 
 
@@ -52,7 +52,7 @@ def effective_marks(marks: Sequence[str] | None, exceptions: Sequence[str] | Non
 
 
 def trimmed(text: Column) -> Column:
-    return F.btrim(text, F.lit(_TRIM_CHARS))
+    return F.btrim(text, F.lit(TRIM_CHARS))
 
 
 def is_mark(text: Column, marks: Sequence[str]) -> Column:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from . import annotations as A
+from .punctuation import TRIM_CHARS
 
 AVERAGE, MAX, MIN = "average", "max", "min"
 MODES = (AVERAGE, MAX, MIN)
@@ -54,7 +55,7 @@ def normalize_mode(mode: str | None) -> str:
         return AVERAGE
     if not isinstance(mode, str):
         raise ValueError(f"aggregator must be a string, got {type(mode).__name__}")
-    m = mode.strip().lower()
+    m = mode.strip(TRIM_CHARS).lower()
     if m not in MODES:
         raise ValueError(f"aggregator must be one of {', '.join(MODES)}; got {mode!r}")
     return m

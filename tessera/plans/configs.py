@@ -1,18 +1,17 @@
 """Saved stage settings: validation and application.
 
-Settings are parameters, not data: a settings table is read on the driver and
-each row is turned into a stage through the stages' own validating setters, so
-an invalid setting is rejected before any data is read.  The table is checked
-to stay small.  Applying many settings is then one pass over the data: each
-row computes the result of every setting in one projection and ``inline``
-spreads them out; there is no join and no repeated scan.
+The rules are expressions over the settings table, so a table of any size is
+checked where it lies.  The valid settings of one kind of stage are parameters
+of the query that applies them: each becomes a stage, and applying them is one
+pass over the data.  Each row computes the result of every setting in one
+projection and ``inline`` spreads them out, without a join or a repeated scan.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions import annotations as A
@@ -24,29 +23,42 @@ from .tokens import token_docs
 from .vectors import sentence_vecs, word_vecs
 
 STAGES = ("punctuation_cleaner", "camel_case", "word_aggregator", "sentence_aggregator")
-MAX_SETTINGS = 10_000
+AGGREGATORS = STAGES[2:]
 
 
 @dataclass
 class Setting:
     config_id: int
-    stage_name: str
-    stage: object | None
-    reason: str | None
+    stage: object
 
-    @property
-    def valid(self) -> bool:
-        return self.reason is None
+
+def _bad_marks(name: str) -> Column:
+    """The failed rule if an entry is neither one character nor a backslash pair."""
+
+    def fits(m: Column) -> Column:
+        return F.coalesce((F.length(m) == 1) | ((F.length(m) == 2) & m.startswith("\\")), F.lit(False))
+
+    bad = F.exists(name, lambda m: ~fits(m))
+    return F.when((F.col("stage") == "punctuation_cleaner") & bad, F.lit(f"an entry of {name} is no punctuation mark"))
+
+
+def failed_rule() -> Column:
+    """The first rule that a row of the settings table breaks; null if it is valid."""
+    mode = F.lower(punctuation.trimmed(F.col("aggregator")))
+    return F.coalesce(
+        F.when(F.coalesce(F.size("input_cols"), F.lit(0)) <= 0, F.lit("input_cols is empty")),
+        F.when(~F.coalesce(F.col("stage").isin(*STAGES), F.lit(False)), F.lit("stage is unknown")),
+        _bad_marks("punctuations"),
+        _bad_marks("exceptions"),
+        _bad_marks("added_exceptions"),
+        F.when(F.col("stage").isin(*AGGREGATORS) & ~mode.isin(*V.MODES), F.lit("aggregator is unknown")),
+    )
 
 
 def build_stage(row) -> object:
-    """Turn one settings row into a configured stage; raise ValueError if invalid."""
-    cols = list(row["input_cols"] or [])
-    if not cols:
-        raise ValueError("input_cols is empty")
+    """The configured stage of a valid settings row."""
+    cols = list(row["input_cols"])
     stage = row["stage"]
-    if stage not in STAGES:
-        raise ValueError(f"unknown stage {stage!r}")
     if stage == "punctuation_cleaner":
         s = PunctuationCleaner(inputCols=cols, outputCol=row["output_col"])
         if row["punctuations"] is not None:
@@ -67,34 +79,21 @@ def build_stage(row) -> object:
     return s
 
 
-def load_settings(spark: SparkSession, root: str) -> list[Setting]:
-    """Read and validate every saved setting on the driver."""
-    rows = read_table(spark, root, "stage_configs").limit(MAX_SETTINGS + 1).collect()
-    if len(rows) > MAX_SETTINGS:
-        raise ValueError(f"more than {MAX_SETTINGS} stage settings; settings are parameters, not data")
-    out = []
-    for row in sorted(rows, key=lambda r: r["config_id"]):
-        try:
-            out.append(Setting(row["config_id"], row["stage"], build_stage(row), None))
-        except ValueError as e:
-            out.append(Setting(row["config_id"], row["stage"], None, str(e)))
-    return out
+def load_settings(spark: SparkSession, root: str, stage: str) -> list[Setting]:
+    """The valid saved settings of one kind of stage, as stages."""
+    rows = read_table(spark, root, "stage_configs").where((F.col("stage") == stage) & failed_rule().isNull())
+    return [Setting(row["config_id"], build_stage(row)) for row in rows.orderBy("config_id").collect()]
 
 
 def validate_stage_configs(spark: SparkSession, root: str) -> DataFrame:
     """Each saved setting marked valid or not, with the first failed rule."""
-    settings = load_settings(spark, root)
-    rows = [(s.config_id, s.stage_name, s.valid, s.reason) for s in settings]
-    return spark.createDataFrame(rows, "config_id int, stage string, valid boolean, reason string")
-
-
-def _valid(settings, stage_name):
-    return [s for s in settings if s.valid and s.stage_name == stage_name]
+    checked = read_table(spark, root, "stage_configs").withColumn("reason", failed_rule())
+    return checked.select("config_id", "stage", F.col("reason").isNull().alias("valid"), "reason")
 
 
 def cleaner_configs_apply(spark: SparkSession, root: str) -> DataFrame:
     """Kept and dropped annotation counts per valid cleaner setting and document."""
-    settings = _valid(load_settings(spark, root), "punctuation_cleaner")
+    settings = load_settings(spark, root, "punctuation_cleaner")
     docs = token_docs(spark, root)
     if not settings:
         return spark.createDataFrame([], "config_id int, doc_id bigint, kept int, dropped int")
@@ -116,7 +115,7 @@ def cleaner_configs_apply(spark: SparkSession, root: str) -> DataFrame:
 
 def camel_configs_apply(spark: SparkSession, root: str) -> DataFrame:
     """Piece counts per valid camel-case setting and document."""
-    settings = _valid(load_settings(spark, root), "camel_case")
+    settings = load_settings(spark, root, "camel_case")
     docs = token_docs(spark, root)
     if not settings:
         return spark.createDataFrame([], "config_id int, doc_id bigint, pieces int")
@@ -149,12 +148,11 @@ def _apply_aggregators(df: DataFrame, settings, expected_type) -> DataFrame:
 
 def aggregator_configs_apply(spark: SparkSession, root: str) -> DataFrame:
     """Combined vectors per valid aggregator setting, document and position."""
-    settings = load_settings(spark, root)
     parts = []
-    word = _valid(settings, "word_aggregator")
+    word = load_settings(spark, root, "word_aggregator")
     if word:
         parts.append(_apply_aggregators(word_vecs(spark, root), word, A.WORD_EMBEDDINGS))
-    sent = _valid(settings, "sentence_aggregator")
+    sent = load_settings(spark, root, "sentence_aggregator")
     if sent:
         parts.append(_apply_aggregators(sentence_vecs(spark, root), sent, A.SENTENCE_EMBEDDINGS))
     if not parts:

@@ -10,6 +10,7 @@ they run, so what runs is what a later job would load.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -26,11 +27,13 @@ from ..operators import (
     SentenceDetector,
     Tokenizer,
 )
-from ..sources.tables import distinct_by, read_distinct, read_table
+from ..sources.tables import read_distinct, read_table
 from .output import committed, job_folder, list_dirs, write_table
 from .texts import raw_texts
 from .vectors import SENTENCE_COLUMNS, WORD_COLUMNS, row_audit
 
+PIECES = "text_id bigint, pos int, piece string, begin_pos int, end_pos int, parent int"
+
 WORD_ENCODERS = [
     (E.HASHING_ENCODER, {"width": 768, "seed": 11, "lowercase": True}),
     (E.HASHING_ENCODER, {"width": 768, "seed": 23, "lowercase": False}),
@@ -145,61 +148,70 @@ def ingestion_days(spark: SparkSession, root: str) -> list[dt.date]:
 
 
 def day_texts(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
-    """One day's texts; the range predicate on ``ingested_at`` reaches the scan."""
+    """One day's deliveries; the range predicate on ``ingested_at`` reaches the scan."""
     start, stop = _utc_day_bounds(day)
-    df = read_table(spark, root, "texts").where(
-        (F.col("ingested_at") >= F.lit(start)) & (F.col("ingested_at") < F.lit(stop))
+    return (
+        read_table(spark, root, "texts")
+        .where((F.col("ingested_at") >= F.lit(start)) & (F.col("ingested_at") < F.lit(stop)))
+        .select("text_id", "text", "ingested_at")
     )
-    return distinct_by(df.select("text_id", "text"), "text_id")
 
 
-def _latest_snapshot(spark, store: str, before: str | None = None) -> str | None:
-    days = [d for d in list_dirs(spark, store) if d.startswith("day=")]
-    if before is not None:
-        days = [d for d in days if d < f"day={before}"]
-    for d in sorted(days, reverse=True):
-        for attempt in sorted(list_dirs(spark, f"{store}/{d}")):
-            if committed(spark, f"{store}/{d}/{attempt}"):
-                return f"{store}/{d}/{attempt}"
-    return None
+def _committed_merges(spark: SparkSession, store: str) -> list[str]:
+    return [m for m in list_dirs(spark, f"{store}/texts") if committed(spark, f"{store}/texts/{m}")]
+
+
+def _read_merges(spark: SparkSession, store: str, table: str, schema: str) -> DataFrame:
+    """The rows that finished merges wrote to one table of the store."""
+    schema = f"{schema}, merge string"
+    paths = [f"{store}/{table}/{m}" for m in _committed_merges(spark, store)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", f"{store}/{table}").parquet(*paths)
+
+
+def merged_texts(spark: SparkSession, store: str) -> DataFrame:
+    """``text_id, ingested_at, merge`` of every delivery that the store has taken in."""
+    return _read_merges(spark, store, "texts", "text_id bigint, ingested_at timestamp")
 
 
-def merge_day(spark: SparkSession, root: str, store: str, day: dt.date, model: PipelineModel) -> str:
-    """Merge one day's texts into the stored piece table as a new snapshot.
+def merge_day(spark: SparkSession, root: str, store: str, day: dt.date, model: PipelineModel) -> None:
+    """Add what is new among one day's texts to the piece table at ``store``.
 
-    All rows of a text_id in the batch replace its earlier rows.  A day whose
-    snapshot is already committed is left as it is, so a rerun changes
-    nothing; an unfinished attempt is ignored and a new one written.
+    Each merge writes only its own texts: their pieces first, then the list of
+    deliveries taken in, which makes the merge count.  So a day can be merged
+    while it is still filling and again later, a rerun of a finished day
+    writes nothing, and an interrupted merge is ignored and done anew.
     """
-    tag = day.isoformat()
-    for attempt in list_dirs(spark, f"{store}/day={tag}"):
-        if committed(spark, f"{store}/day={tag}/{attempt}"):
-            return f"{store}/day={tag}/{attempt}"
-    batch = day_texts(spark, root, day)
-    pieces = subtokens_of(model, batch.where(X.is_not_blank(F.col("text"))))
-    prev_path = _latest_snapshot(spark, store, before=tag)
-    if prev_path is None:
-        merged = pieces
-    else:
-        prev = spark.read.parquet(prev_path)
-        merged = prev.join(batch.select("text_id"), "text_id", "left_anti").unionByName(pieces)
-    import uuid
-
-    target = f"{store}/day={tag}/attempt={uuid.uuid4().hex}"
-    merged.write.parquet(target)
-    return target
+    start, stop = _utc_day_bounds(day)
+    known = merged_texts(spark, store).where((F.col("ingested_at") >= F.lit(start)) & (F.col("ingested_at") < F.lit(stop)))
+    fresh = day_texts(spark, root, day).join(known, ["text_id", "ingested_at"], "left_anti")
+    if fresh.isEmpty():
+        return
+    merge = f"merge={day.isoformat()}-{uuid.uuid4().hex}"
+    # The list is fixed before the pieces are made, since texts may still arrive.
+    taken = write_table(fresh, f"{store}/incoming/{merge}")
+    latest = taken.groupBy("text_id").agg(F.max_by("text", "ingested_at").alias("text"))
+    subtokens_of(model, latest.where(X.is_not_blank(F.col("text")))).write.parquet(f"{store}/pieces/{merge}")
+    taken.select("text_id", "ingested_at").write.parquet(f"{store}/texts/{merge}")
+
+
+def merged_pieces(spark: SparkSession, store: str) -> DataFrame:
+    """The piece table at ``store``: each text's pieces from its latest delivery."""
+    pieces = _read_merges(spark, store, "pieces", PIECES)
+    texts = merged_texts(spark, store).groupBy("text_id", "merge").agg(F.max("ingested_at").alias("at"))
+    newest = texts.groupBy("text_id").agg(F.max(F.struct("at", "merge"))["merge"].alias("newest"))
+    replaced = texts.join(newest, "text_id").where("merge != newest").select("text_id", "merge")
+    return pieces.join(replaced, ["text_id", "merge"], "left_anti").drop("merge")
 
 
 def subtoken_table_incremental_job(spark: SparkSession, root: str, store: str) -> DataFrame:
     """Merge texts day by day of ingestion into the piece table at ``store``."""
     sample = spark.createDataFrame([], "text_id bigint, text string")
     model = saved_model(subtoken_pipeline(), sample, f"{store}/_pipeline")
-    last = None
     for day in ingestion_days(spark, root):
-        last = merge_day(spark, root, store, day, model)
-    if last is None:
-        return spark.createDataFrame([], "text_id bigint, pos int, piece string, begin_pos int, end_pos int, parent int")
-    return spark.read.parquet(last)
+        merge_day(spark, root, store, day, model)
+    return merged_pieces(spark, store)
 
 
 def subtoken_table_incremental(spark: SparkSession, root: str) -> DataFrame:
@@ -252,18 +264,6 @@ def sentence_vectors_combine_job(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- encoders
 
 
-def _token_rows(spark, root) -> DataFrame:
-    df = raw_texts(spark, root, ["text"])
-    ex = df.select("text_id", F.posexplode(X.token_spans(F.col("text"))).alias("pos", "s"))
-    return ex.select(
-        "text_id",
-        F.col("pos").cast("int").alias("pos"),
-        F.col("s.result").alias("text"),
-        F.col("s.begin").alias("begin_pos"),
-        F.col("s.end").alias("end_pos"),
-    )
-
-
 def _sentence_rows(spark, root) -> DataFrame:
     df = raw_texts(spark, root, ["text"])
     ex = df.select("text_id", F.posexplode(X.sentence_spans(F.col("text"))).alias("pos", "s"))
@@ -282,9 +282,7 @@ def embed_tokens(spark: SparkSession, root: str, encoder=WORD_ENCODERS[0]) -> Da
     The encoder sees each text's whole token sequence; tokenizing and
     encoding happen in one Arrow pass per batch (``token_vectors``).
     """
-    path, opts = encoder
-    texts = raw_texts(spark, root, ["text"])
-    return E.token_vectors(texts, "text_id", "text", path, opts)
+    return E.token_vectors(raw_texts(spark, root, ["text"]), "text_id", "text", [encoder])
 
 
 def embed_sentences(spark: SparkSession, root: str, encoder=SENTENCE_ENCODERS[0], case_sensitive: bool = False) -> DataFrame:
@@ -300,23 +298,22 @@ def embed_token_docs(spark: SparkSession, root: str, encoder=WORD_ENCODERS[0]) -
     """A vector for every token annotation of the tokenized documents."""
     path, opts = encoder
     docs = read_distinct(spark, root, "token_docs", ["tokens"])
-    ex = docs.select("doc_id", F.posexplode(A.of_type(F.col("tokens"), A.TOKEN)).alias("pos", "t"))
-    out = ex.withColumn("e", E.encode_texts(F.col("t.result"), path, opts))
-    return out.select(
+    tokens = docs.select("doc_id", A.of_type(F.col("tokens"), A.TOKEN).alias("tokens"))
+    encoded = tokens.withColumn("e", E.encode_sequences(F.col("tokens")["result"], path, opts))
+    paired = encoded.select("doc_id", F.arrays_zip("tokens", F.col("e.vector").alias("vector")).alias("pairs"))
+    return A.exploded(paired, "doc_id", "pairs", "p").select(
         "doc_id",
         F.col("pos").cast("int").alias("pos"),
-        F.col("t.begin").alias("begin_pos"),
-        F.col("t.end").alias("end_pos"),
-        F.col("e.vector").alias("vector"),
+        F.col("p.tokens.begin").alias("begin_pos"),
+        F.col("p.tokens.end").alias("end_pos"),
+        F.col("p.vector").alias("vector"),
     )
 
 
 def text_to_word_ensemble_job(spark: SparkSession, root: str, out: str, encoders=WORD_ENCODERS) -> DataFrame:
     """Tokens embedded by several word encoders; their float32 mean per token."""
-    rows = _token_rows(spark, root)
-    rows = rows.withColumn("e", E.encode_ensemble(F.col("text"), encoders, V.AVERAGE))
-    table = rows.select("text_id", "pos", F.col("e.result").alias("token"), "begin_pos", "end_pos", F.col("e.vector").alias("vector"))
-    return write_table(table, out)
+    texts = raw_texts(spark, root, ["text"])
+    return write_table(E.token_vectors(texts, "text_id", "text", encoders, V.AVERAGE), out)
 
 
 def text_to_word_ensemble(spark: SparkSession, root: str) -> DataFrame:

@@ -52,6 +52,16 @@ SENTENCE_VECS = T.StructType(
     ]
 )
 
+TEXT_FEED = T.StructType(
+    [
+        T.StructField("delivery_id", T.LongType()),
+        T.StructField("text_id", T.LongType()),
+        T.StructField("source", T.StringType()),
+        T.StructField("text", T.StringType()),
+        T.StructField("delivered_at", T.TimestampType()),
+    ]
+)
+
 STAGE_CONFIGS = T.StructType(
     [
         T.StructField("config_id", T.IntegerType()),
@@ -71,6 +81,7 @@ SCHEMAS = {
     "token_docs": TOKEN_DOCS,
     "word_vecs": WORD_VECS,
     "sentence_vecs": SENTENCE_VECS,
+    "text_feed": TEXT_FEED,
     "stage_configs": STAGE_CONFIGS,
 }
 
@@ -79,6 +90,7 @@ KEYS = {
     "token_docs": "doc_id",
     "word_vecs": "doc_id",
     "sentence_vecs": "doc_id",
+    "text_feed": "delivery_id",
     "stage_configs": "config_id",
 }
 

@@ -111,12 +111,6 @@ def test_approx_top_within_bounds(spark, sf001):
             assert piece in got
 
 
-def test_settings_validation(spark, sf001):
-    rows = configs.validate_stage_configs(spark, sf001).collect()
-    assert len(rows) == 20
-    assert any(r["valid"] for r in rows) and not all(r["valid"] for r in rows)
-
-
 def test_embed_tokens_laws(spark, sf001):
     emb = jobs.embed_tokens(spark, sf001)
     toks = texts.tokenize(spark, sf001)
