@@ -138,15 +138,6 @@ def _utc_day_bounds(day: dt.date) -> tuple[dt.datetime, dt.datetime]:
     return start, start + dt.timedelta(days=1)
 
 
-def ingestion_days(spark: SparkSession, root: str) -> list[dt.date]:
-    """Distinct UTC dates of ``ingested_at`` (one row per day reaches the driver)."""
-    days = read_table(spark, root, "texts").select(
-        F.floor(F.unix_micros("ingested_at") / F.lit(86_400_000_000)).alias("d")
-    ).distinct()
-    epoch = dt.date(1970, 1, 1)
-    return sorted(epoch + dt.timedelta(days=int(r["d"])) for r in days.collect())
-
-
 def day_texts(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
     """One day's deliveries; the range predicate on ``ingested_at`` reaches the scan."""
     start, stop = _utc_day_bounds(day)
@@ -158,7 +149,7 @@ def day_texts(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
 
 
 def _committed_merges(spark: SparkSession, store: str) -> list[str]:
-    return [m for m in list_dirs(spark, f"{store}/texts") if committed(spark, f"{store}/texts/{m}")]
+    return [m for m in list_dirs(spark, f"{store}/pieces") if committed(spark, f"{store}/pieces/{m}")]
 
 
 def _read_merges(spark: SparkSession, store: str, table: str, schema: str) -> DataFrame:
@@ -175,25 +166,32 @@ def merged_texts(spark: SparkSession, store: str) -> DataFrame:
     return _read_merges(spark, store, "texts", "text_id bigint, ingested_at timestamp")
 
 
+def days_to_merge(spark: SparkSession, root: str, store: str) -> list[dt.date]:
+    """UTC dates of ingestion with deliveries that the store lacks (one row per day reaches the driver)."""
+    rows = read_table(spark, root, "texts").select("text_id", "ingested_at")
+    if _committed_merges(spark, store):
+        rows = rows.join(merged_texts(spark, store), ["text_id", "ingested_at"], "left_anti")
+    days = rows.select(F.floor(F.unix_micros("ingested_at") / F.lit(86_400_000_000)).alias("d")).distinct()
+    return sorted(dt.date(1970, 1, 1) + dt.timedelta(days=int(r["d"])) for r in days.collect())
+
+
 def merge_day(spark: SparkSession, root: str, store: str, day: dt.date, model: PipelineModel) -> None:
     """Add what is new among one day's texts to the piece table at ``store``.
 
-    Each merge writes only its own texts: their pieces first, then the list of
-    deliveries taken in, which makes the merge count.  So a day can be merged
-    while it is still filling and again later, a rerun of a finished day
-    writes nothing, and an interrupted merge is ignored and done anew.
+    Each merge writes only its own texts: first the list of deliveries that it
+    takes in, then their pieces, which make the merge count.  So a day can be
+    merged while it is still filling and again later, and an interrupted merge
+    is ignored and done anew.
     """
     start, stop = _utc_day_bounds(day)
+    texts = day_texts(spark, root, day)
     known = merged_texts(spark, store).where((F.col("ingested_at") >= F.lit(start)) & (F.col("ingested_at") < F.lit(stop)))
-    fresh = day_texts(spark, root, day).join(known, ["text_id", "ingested_at"], "left_anti")
-    if fresh.isEmpty():
-        return
+    key = ["text_id", "ingested_at"]
     merge = f"merge={day.isoformat()}-{uuid.uuid4().hex}"
     # The list is fixed before the pieces are made, since texts may still arrive.
-    taken = write_table(fresh, f"{store}/incoming/{merge}")
-    latest = taken.groupBy("text_id").agg(F.max_by("text", "ingested_at").alias("text"))
+    taken = write_table(texts.select(*key).join(known, key, "left_anti").distinct(), f"{store}/texts/{merge}")
+    latest = texts.join(taken, key, "left_semi").groupBy("text_id").agg(F.max_by("text", "ingested_at").alias("text"))
     subtokens_of(model, latest.where(X.is_not_blank(F.col("text")))).write.parquet(f"{store}/pieces/{merge}")
-    taken.select("text_id", "ingested_at").write.parquet(f"{store}/texts/{merge}")
 
 
 def merged_pieces(spark: SparkSession, store: str) -> DataFrame:
@@ -209,7 +207,7 @@ def subtoken_table_incremental_job(spark: SparkSession, root: str, store: str) -
     """Merge texts day by day of ingestion into the piece table at ``store``."""
     sample = spark.createDataFrame([], "text_id bigint, text string")
     model = saved_model(subtoken_pipeline(), sample, f"{store}/_pipeline")
-    for day in ingestion_days(spark, root):
+    for day in days_to_merge(spark, root, store):
         merge_day(spark, root, store, day, model)
     return merged_pieces(spark, store)
 
