@@ -1,13 +1,15 @@
 """Writing and reading web archives.
 
-An archive is a gzip file of WARC records.  Each record ends with the same mark,
-so Spark's text writer can lay records end to end.  The reader checks each record; where one is damaged it goes on at the next version line
-whose record holds and reports the bytes in between.
+An archive is a file of WARC records, each compressed as a gzip member of its own,
+so damage to one leaves the others readable.  The reader checks each record; where
+one is damaged it goes on at the next version line whose record holds and reports
+the bytes in between.
 """
 
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import re
 import uuid
@@ -28,6 +30,10 @@ RECORD_END = "\r\n\r\n"
 LEAST_REVISIT = 0
 #: One archive file holds at most this many records; a file is read as a whole.
 FILE_RECORDS = 2_000
+#: A file takes no further record once it has this many compressed bytes.
+FILE_BYTES = 16 << 20
+#: A gzip member without content, which ends each file.
+EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 CHUNK = 1 << 16
 _LENGTH = re.compile(rb"(?im)^Content-Length:[ \t]*(\d+)[ \t]*\r$")
 RECORD_SCHEMA = "file string, at long, size long, problem string, page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
@@ -111,9 +117,12 @@ def salvage(data: bytes) -> Iterator[tuple[int, int, str, dict | None]]:
 def unpack(data: bytes) -> tuple[bytes, list[tuple[int, int]]]:
     """Content of a file, gzip or plain, and the compressed stretches that were lost.
 
-    After a damaged gzip member, reading goes on at the next one that begins.
+    After a damaged gzip member, reading goes on at the next one that begins,
+    even if the damaged one seemed to reach further.
     """
-    if not data.startswith(b"\x1f\x8b"):
+    # The first bytes may be damaged too: a plain file shows a version line before any member.
+    member, record = data.find(b"\x1f\x8b\x08"), data.find(b"WARC/1.")
+    if member < 0 or 0 <= record < member:
         return data, []
     out, lost, at = [], [], 0
     while at < len(data):
@@ -122,11 +131,14 @@ def unpack(data: bytes) -> tuple[bytes, list[tuple[int, int]]]:
             while not member.eof and place < len(data):
                 out.append(member.decompress(data[place : place + CHUNK]))
                 place += CHUNK
+            if not member.eof:
+                raise zlib.error("member without end")
             at = min(place, len(data)) - len(member.unused_data)
         except zlib.error:
-            following = data.find(b"\x1f\x8b\x08", place + 1)
+            following = data.find(b"\x1f\x8b\x08", at + 1)
             following = len(data) if following < 0 else following
-            lost.append((place, following - place))
+            start = place if place < following else at
+            lost.append((start, following - start))
             at = following
     return b"".join(out), lost
 
@@ -135,7 +147,8 @@ def write_archives(pages: DataFrame, path: str, file_records: int = FILE_RECORDS
     """Write ``page_id, url, html`` rows as archives below a folder.
 
     Of equal payloads, that of the smallest page is stored; others refer to it.
-    A null payload counts as empty.  Every row gets its record.
+    A null payload counts as empty.  Every row gets its record.  The files are
+    gzip files, though Spark names them ``.txt``.
     """
     html = F.coalesce(F.col("html").cast("binary"), F.lit(b""))
     digest = F.sha1(html)
@@ -144,17 +157,28 @@ def write_archives(pages: DataFrame, path: str, file_records: int = FILE_RECORDS
     copies = digests.join(copies.where("n > 1"), "digest").where("page_id > first").select("page_id", "first").distinct()
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        members, size = [], 0
+
+        def file() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array([b"".join(members)], pa.binary())], ["file"])
+
         for batch in batches:
-            rows = []
             for page_id, url, payload, first in zip(*[column.to_pylist() for column in batch.columns]):
-                rows.append(record_bytes(page_id, url, payload, payload_digest(payload), first, len(payload)))
-            yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary())], ["record"])
+                record = record_bytes(page_id, url, payload, payload_digest(payload), first, len(payload))
+                members.append(gzip.compress(record + RECORD_END.encode(), 6, mtime=0))
+                size += len(members[-1])
+                if len(members) >= file_records or size >= FILE_BYTES:
+                    yield file()
+                    members, size = [], 0
+        if members:
+            yield file()
 
     joined = pages.select("page_id", "url", html.alias("html")).join(copies, "page_id", "left")
-    written = joined.select("page_id", "url", "html", "first").mapInArrow(records, "record binary")
-    written.select(F.col("record").cast("string").alias("value")).write.option("lineSep", RECORD_END).option(
-        "maxRecordsPerFile", file_records
-    ).option("compression", "gzip").text(path)
+    written = joined.select("page_id", "url", "html", "first").mapInArrow(records, "file binary")
+    # Each row is one file.  The text writer puts its separator, taken byte by byte, behind it.
+    written.select(F.col("file").cast("string").alias("value")).write.option("maxRecordsPerFile", 1).option(
+        "encoding", "ISO-8859-1"
+    ).option("lineSep", EMPTY_MEMBER.decode("latin-1")).option("compression", "none").text(path)
 
 
 def _number(name: str | None) -> int | None:

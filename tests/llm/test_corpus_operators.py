@@ -3,6 +3,7 @@
 import gzip
 import hashlib
 import os
+import pathlib
 import random
 
 import pytest
@@ -239,3 +240,18 @@ def test_archives_round_trip_and_survive_damage(spark, scratch_dir):
     members[1] = members[1][:20] + b"\xff" * 30 + members[1][50:]
     unpacked, lost = warc.unpack(b"".join(members))
     assert lost and [f["WARC-Page"] for _, _, problem, f in warc.salvage(unpacked) if not problem] == ["<urn:page:0>", "<urn:page:2>"]
+
+
+def test_a_damaged_byte_loses_one_archived_page(spark, scratch_dir):
+    rows = [(n, f"http://a/{n}", prose(n, 300)) for n in range(40)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1)
+    warc.write_archives(pages, f"{scratch_dir}/archives")
+    files = [p for p in pathlib.Path(scratch_dir, "archives").iterdir() if p.name.startswith("part-")]
+    whole = {p: p.read_bytes() for p in files}
+    assert all(gzip.decompress(data).count(b"WARC/1.1") for data in whole.values())
+    held = lambda data: {f["WARC-Page"] for _, _, problem, f in warc.salvage(warc.unpack(data)[0]) if not problem}
+    for data in whole.values():
+        # Deliberately corrupted: one byte at a time, spread over the file.
+        for at in range(0, len(data), len(data) // 50):
+            damaged = data[:at] + bytes([data[at] ^ 0x55]) + data[at + 1 :]
+            assert len(held(damaged)) >= len(held(data)) - 1
