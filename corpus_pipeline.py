@@ -25,7 +25,7 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The first document of each near-duplicate group."""
-    groups = near_duplicates.near_duplicates(docs)
+    groups = near_duplicates.near_duplicates(docs, percent=COPIES_PERCENT)
     return docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
 
 
@@ -45,6 +45,9 @@ def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 
+#: Texts that agree to this many percent count as copies of each other.
+COPIES_PERCENT = 80
+
 STAGES = [
     ("languages", known_language),
     ("near duplicates", one_of_each_group),

@@ -9,6 +9,7 @@ other.  So a large group of copies costs as many comparisons as it has members.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,17 +21,24 @@ from .components import connected_components
 from .shingles import band_keys, shingle_set, sketch
 from .tables import keep, read
 
-#: A pair at the threshold shares one of 16 bands of 4 coordinates with a
-#: probability of 0.999993, since 1 - (1 - 0.85**4)**16 is all but 1.
-COORDINATES = 64
-BANDS = 16
+#: Coordinates in each band.
+BAND_SIZE = 4
+#: Most probable miss of a pair right at the threshold.  For 85 % this takes 16
+#: bands, which miss it with a probability of (1 - 0.85**4)**16, 7 in a million.
+MISSED = 1e-5
 PERCENT = 85
 #: Up to this many document ids are sent to every executor; more are joined by shuffle.
 BROADCAST_IDS = 2_000_000
 
 
-def sketches(documents: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, set_key, bands`` for each ``doc_id, text`` row.
+def bands_for(percent: int) -> int:
+    """How many bands find pairs of this similarity; lower ones take more."""
+    apart = 1 - (percent / 100) ** BAND_SIZE
+    return max(16, math.ceil(math.log(MISSED) / math.log(apart))) if apart > 0 else 16
+
+
+def sketches(documents: DataFrame, count: int) -> DataFrame:
+    """``doc_id, n_shingles, set_key, bands`` for each ``doc_id, text`` row, with ``count`` bands.
 
     ``set_key`` is a 128-bit digest of the shingle set, null if it is empty.
     """
@@ -45,7 +53,7 @@ def sketches(documents: DataFrame) -> DataFrame:
                 with np.errstate(over="ignore"):
                     odd = found * (found >> np.uint64(7) | np.uint64(1))
                 keys.append(b"".join(int(x.sum()).to_bytes(8, "little") for x in (odd, odd ^ found)) if len(found) else None)
-                bands.append(band_keys(sketch(found, COORDINATES), BANDS).view(np.int64) if len(found) else None)
+                bands.append(band_keys(sketch(found, BAND_SIZE * count), count).view(np.int64) if len(found) else None)
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(counts, pa.int64()), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
                 ["doc_id", "n_shingles", "set_key", "bands"],
@@ -95,7 +103,8 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     is kept.  Texts without words, null ones included, are linked with nothing.
     Repeated rows of a document are one node and each get the same answer.
     """
-    rows = keep(sketches(documents), "sketches")
+    count = bands_for(percent)
+    rows = keep(sketches(documents, count), "sketches")
     filled = rows.where("set_key is not null")
     # The first row of each class stands for it; equal sets have equal bands.
     classes = keep(filled.groupBy("set_key").agg(F.min("doc_id").alias("class_id"), F.first("bands").alias("bands")), "classes")
@@ -132,7 +141,7 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     mixed = apart.groupBy("band", "key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("band", "key")
     bands = classes.select(F.col("class_id").alias("doc_id"), "bands")
     apart = keep(apart.join(mixed, ["band", "key"]).join(bands, "doc_id"), "apart")
-    band = F.filter(F.sequence(F.lit(0), F.lit(BANDS - 1)), lambda i: F.get("x.bands", i) == F.get("y.bands", i))[0]
+    band = F.filter(F.sequence(F.lit(0), F.lit(count - 1)), lambda i: F.get("x.bands", i) == F.get("y.bands", i))[0]
     across = apart.alias("x").join(
         apart.alias("y"),
         same & (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.part") != F.col("y.part")) & _possible("x", "y", percent) & (band == F.col("x.band")),

@@ -9,6 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tessera.llm import (
     components,
     decontamination,
@@ -255,3 +256,12 @@ def test_a_damaged_byte_loses_one_archived_page(spark, scratch_dir):
         for at in range(0, len(data), len(data) // 50):
             damaged = data[:at] + bytes([data[at] ^ 0x55]) + data[at + 1 :]
             assert len(held(damaged)) >= len(held(data)) - 1
+
+
+def test_the_corpus_keeps_one_of_two_texts_that_agree_to_four_fifths(spark):
+    changed = prose(1, 200).split()
+    for n in (40, 80, 120, 160):
+        changed[n] = "other"
+    # 176 of 216 different five-word shingles stand in both.
+    table = documents(spark, [prose(1, 200), " ".join(changed), prose(2, 200)])
+    assert {r.doc_id for r in corpus_pipeline.one_of_each_group(spark, table, "").collect()} == {0, 2}
