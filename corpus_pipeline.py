@@ -41,7 +41,7 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def packed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token pieces with their places in training sequences."""
+    """Token pieces with their ids and places in training sequences."""
     return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
 
 

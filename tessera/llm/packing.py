@@ -286,9 +286,19 @@ def packed_sequences(packed: DataFrame) -> DataFrame:
     return packed.groupBy("sequence_id").agg(F.flatten(F.transform(parts, lambda p: p["token_ids"])).alias("token_ids"))
 
 
-def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
-    """Tokenize, cut and pack documents; one row per piece with its place."""
-    return pack_pieces(keep(document_pieces(documents, tokenizer, capacity), "pieces"), capacity)
+def pack_documents(documents: DataFrame, tokenizer: str, capacity: int = CAPACITY, with_ids: bool = True) -> DataFrame:
+    """Tokenize, cut and pack documents; one row per piece with its place and ``token_ids``.
+
+    ``packed_sequences`` makes the training sequences from it.  Without
+    ``with_ids`` the rows tell only where each piece goes.
+    """
+    pieces = document_pieces(documents, tokenizer, capacity, with_ids)
+    if not with_ids:
+        return pack_pieces(keep(pieces, "pieces"), capacity)
+    # The ids stay behind while lengths are packed.  Documents may repeat, so each piece has a number.
+    pieces = keep(pieces.withColumn("_number", F.monotonically_increasing_id()), "pieces")
+    packed = pack_pieces(pieces.drop("token_ids"), capacity)
+    return packed.join(pieces.select("_number", "token_ids"), "_number").drop("_number")
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
@@ -298,4 +308,4 @@ def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None =
     offset``.  Repeated rows are packed each.
     """
     file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    return pack_documents(read(spark, folder, "documents"), file)
+    return pack_documents(read(spark, folder, "documents"), file, with_ids=False)

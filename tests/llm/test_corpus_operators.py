@@ -265,3 +265,17 @@ def test_the_corpus_keeps_one_of_two_texts_that_agree_to_four_fifths(spark):
     # 176 of 216 different five-word shingles stand in both.
     table = documents(spark, [prose(1, 200), " ".join(changed), prose(2, 200)])
     assert {r.doc_id for r in corpus_pipeline.one_of_each_group(spark, table, "").collect()} == {0, 2}
+
+
+def test_training_sequences_hold_every_token(spark):
+    from tokenizers import Tokenizer
+
+    file = tokenizer("word_bpe_49k.json")
+    model = Tokenizer.from_file(file)
+    texts = [prose(n, 20 + 9 * n) for n in range(12)]
+    table = documents(spark, texts)
+    packed = packing.pack_documents(table.unionByName(table.where("doc_id = 3")), file, capacity=100)
+    sequences = [r.token_ids for r in packing.packed_sequences(packed).collect()]
+    assert max(map(len, sequences)) <= 100
+    expected = [i for t in [*texts, texts[3]] for i in [*model.encode(t, add_special_tokens=False).ids, 1]]
+    assert sorted(i for s in sequences for i in s) == sorted(expected)
