@@ -279,3 +279,13 @@ def test_training_sequences_hold_every_token(spark):
     assert max(map(len, sequences)) <= 100
     expected = [i for t in [*texts, texts[3]] for i in [*model.encode(t, add_special_tokens=False).ids, 1]]
     assert sorted(i for s in sequences for i in s) == sorted(expected)
+
+
+def test_short_and_numeric_benchmark_items_are_found_at_every_place(spark):
+    # Questions made up for this test.
+    items = ["Which river crosses the old town?", "Next in 2, 4, 8, 16, 32, 64?", "Who painted it?"]
+    table = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [f"{prose(n, 5 + n)} {item} {prose(n + 50, 9)}" for item in items for n in range(4)]
+    texts += [prose(7, 40), "Next in 3, 5, 7, 11, 13, 17?", "who painted"]
+    got = decontamination.contaminated(documents(spark, texts), table).collect()
+    assert {(r.doc_id, r.item_id, r.exact) for r in got} == {(4 * i + n, i, True) for i in range(3) for n in range(4)}
