@@ -3,7 +3,8 @@
 Each text becomes a short vector of transformed statistics.  For each language
 and source a minimum-covariance-determinant estimate finds the centre and
 spread of the usual texts, undisturbed by the odd ones, and texts too far from
-it by Mahalanobis distance are rejected.
+it by Mahalanobis distance are rejected.  Where a language and source have too few
+texts for an estimate, that of the language serves, or else that of the whole table.
 """
 
 from __future__ import annotations
@@ -25,8 +26,12 @@ STEPS = 3
 #: about 40 (chi-square with 4 degrees of freedom), but real statistics have heavier
 #: tails: prose with a repeated licence line reaches 200, tables and symbol noise begin at 400.
 MOST_DISTANCE = 300.0
-#: Smaller groups say too little about their spread; their texts pass.
+#: Smaller groups say too little about their spread; their texts are judged in a larger one.
 LEAST_GROUP = 50
+#: What makes a group: level 0 is one source of a language, 1 a language, 2 the whole table.
+GROUP = ["level", "lang", "source"]
+#: Up to this many group sizes are sent to every executor; more are joined by shuffle.
+BROADCAST_GROUPS = 100_000
 FEATURES = ["f0", "f1", "f2", "f3"]
 _WORD = r"[^\x20\x09-\x0D]+"
 
@@ -93,11 +98,45 @@ def _features() -> list[Column]:
     ]
 
 
+def _same(a: str, b: str, columns: list[str]) -> Column:
+    return reduce(lambda x, y: x & y, [F.col(f"{a}.{c}").eqNullSafe(F.col(f"{b}.{c}")) for c in columns])
+
+
+def _dealt(points: DataFrame) -> DataFrame:
+    """Deal ``lang, source`` rows to all groups whose estimate they serve.
+
+    ``judged`` marks the one row of each text that stands in its own group, the
+    smallest that is large enough.  Languages and whole tables are groups only
+    where some text needs them.
+    """
+    sizes = keep(points.groupBy("lang", "source").agg(F.count(F.lit(1)).alias("n")), "group-sizes")
+    languages = sizes.groupBy("lang").agg(F.sum("n").alias("n_lang"), F.min("n").alias("least"))
+    needs_all = not languages.where(F.col("n_lang") < LEAST_GROUP).isEmpty()
+    own = F.when(F.col("n") >= LEAST_GROUP, 0).when(F.col("n_lang") >= LEAST_GROUP, 1).otherwise(2)
+    levels = [
+        F.when(F.col("n") >= LEAST_GROUP, 0),
+        F.when((F.col("least") < LEAST_GROUP) & (F.col("n_lang") >= LEAST_GROUP), 1),
+        F.lit(2 if needs_all else None).cast("int"),
+    ]
+    groups = sizes.alias("s").join(languages.alias("l"), _same("s", "l", ["lang"]))
+    groups = groups.select("s.lang", "s.source", own.alias("own"), F.array_compact(F.array(*levels)).alias("levels"))
+    if sizes.count() <= BROADCAST_GROUPS:
+        groups = F.broadcast(groups)
+    dealt = points.alias("p").join(groups.alias("g"), _same("p", "g", ["lang", "source"])).select("p.*", "g.own", F.explode("g.levels").alias("level"))
+    return (
+        dealt.withColumn("judged", F.col("level") == F.col("own"))
+        .withColumn("lang", F.when(F.col("level") < 2, F.col("lang")))
+        .withColumn("source", F.when(F.col("level") < 1, F.col("source")))
+        .drop("own")
+    )
+
+
 def _estimate(points: DataFrame, weight: Column) -> DataFrame:
     """Mean and Cholesky factor of the covariance of each group's points with weight 1.
 
     Sums are partial before the shuffle, so one group may hold most rows.  A
-    small ridge keeps constant statistics from making the matrix singular.
+    small ridge keeps constant statistics from making the matrix singular; it is
+    wider in a table of fewer than ``LEAST_GROUP`` texts, whose spread is uncertain.
     """
     n = F.greatest(F.sum(weight), F.lit(1.0))
     sums = [F.sum(weight * F.col(f)).alias(f"s_{f}") for f in FEATURES]
@@ -105,23 +144,24 @@ def _estimate(points: DataFrame, weight: Column) -> DataFrame:
     products = [
         F.sum(weight * F.col(FEATURES[i]) * F.col(FEATURES[j])).alias(f"p{i}{j}") for i in range(size) for j in range(i + 1)
     ]
-    out = points.groupBy("lang", "source").agg(n.alias("core"), F.count(F.lit(1)).alias("members"), *sums, *products)
+    out = points.groupBy(*GROUP).agg(n.alias("core"), F.count(F.lit(1)).alias("members"), *sums, *products)
     for i, f in enumerate(FEATURES):
         out = out.withColumn(f"m{i}", F.col(f"s_{f}") / F.col("core"))
+    ridge = 1e-3 * F.greatest(LEAST_GROUP / F.col("members"), F.lit(1.0))
     for j in range(size):
         for i in range(j, size):
-            value = F.col(f"p{i}{j}") / F.col("core") - F.col(f"m{i}") * F.col(f"m{j}") + (F.lit(1e-3) if i == j else F.lit(0.0))
+            value = F.col(f"p{i}{j}") / F.col("core") - F.col(f"m{i}") * F.col(f"m{j}") + (ridge if i == j else F.lit(0.0))
             for k in range(j):
                 value = value - F.col(f"l{i}{k}") * F.col(f"l{j}{k}")
             out = out.withColumn(f"l{i}{j}", F.sqrt(F.greatest(value, F.lit(1e-6))) if i == j else value / F.col(f"l{j}{j}"))
     kept = [f"m{i}" for i in range(size)] + [f"l{i}{j}" for i in range(size) for j in range(i + 1)]
-    return out.select("lang", "source", "members", *kept)
+    return out.select(*GROUP, *kept)
 
 
 def _distance(points: DataFrame, estimate: DataFrame) -> DataFrame:
     """Add the squared Mahalanobis distance of each point to its group's centre."""
-    same = F.col("p.lang").eqNullSafe(F.col("e.lang")) & F.col("p.source").eqNullSafe(F.col("e.source"))
-    out = points.alias("p").join(estimate.alias("e"), same).select("p.*", *[F.col(f"e.{c}") for c in estimate.columns[2:]])
+    same = _same("p", "e", GROUP)
+    out = points.alias("p").join(estimate.alias("e"), same).select("p.*", *[F.col(f"e.{c}") for c in estimate.columns[len(GROUP) :]])
     squares = []
     for i, f in enumerate(FEATURES):
         value = F.col(f) - F.col(f"m{i}")
@@ -133,30 +173,32 @@ def _distance(points: DataFrame, estimate: DataFrame) -> DataFrame:
 
 
 def outlier_distances(points: DataFrame, steps: int = STEPS) -> DataFrame:
-    """Add ``distance`` and ``members``, the group's size, to rows with ``lang, source`` and features.
+    """Add ``distance``, from the centre of its group, to rows with ``lang, source`` and features.
 
     The first core of a group are the texts nearest to its medians.  Each step
     estimates centre and covariance from the core and takes the nearest texts
     as the next one, which never makes the covariance larger.
     """
+    names = [c for c in points.columns if c not in GROUP]
+    points = keep(_dealt(points), "comparison-groups")
     columns = points.columns
-    medians = points.groupBy("lang", "source").agg(*[F.percentile_approx(f, 0.5, 1000).alias(f"c_{f}") for f in FEATURES])
-    same = F.col("p.lang").eqNullSafe(F.col("c.lang")) & F.col("p.source").eqNullSafe(F.col("c.source"))
+    medians = points.groupBy(*GROUP).agg(*[F.percentile_approx(f, 0.5, 1000).alias(f"c_{f}") for f in FEATURES])
+    same = _same("p", "c", GROUP)
     centred = points.alias("p").join(medians.alias("c"), same)
     first = reduce(lambda a, b: a + b, [F.pow(F.col(f"p.{f}") - F.col(f"c.c_{f}"), 2) for f in FEATURES])
     current = centred.select("p.*", first.alias("distance"))
     for step in range(steps + 1):
-        limits = current.groupBy("lang", "source").agg(F.percentile_approx("distance", CORE, 1000).alias("core_limit"))
-        same = F.col("p.lang").eqNullSafe(F.col("c.lang")) & F.col("p.source").eqNullSafe(F.col("c.source"))
+        limits = current.groupBy(*GROUP).agg(F.percentile_approx("distance", CORE, 1000).alias("core_limit"))
+        same = _same("p", "c", GROUP)
         marked = current.alias("p").join(limits.alias("c"), same).select("p.*", "c.core_limit")
         weight = F.when(F.col("distance") <= F.col("core_limit"), 1.0).otherwise(0.0)
         estimate = _estimate(marked.withColumn("_w", weight), F.col("_w"))
-        current = keep(_distance(points.select(*columns), estimate).select(*columns, "members", "distance"), "outliers")
+        current = keep(_distance(points.select(*columns), estimate).select(*columns, "distance"), "outliers")
     # The core is tighter than the whole group; scale so that the median is that of chi-square with 4 degrees.
-    scale = current.groupBy("lang", "source").agg((F.percentile_approx("distance", 0.5, 1000) / 3.357).alias("scale"))
-    same = F.col("p.lang").eqNullSafe(F.col("c.lang")) & F.col("p.source").eqNullSafe(F.col("c.source"))
-    return current.alias("p").join(scale.alias("c"), same).select(
-        *[f"p.{c}" for c in columns], "p.members", (F.col("p.distance") / F.greatest("c.scale", F.lit(1.0))).alias("distance")
+    scale = current.groupBy(*GROUP).agg((F.percentile_approx("distance", 0.5, 1000) / 3.357).alias("scale"))
+    same = _same("p", "c", GROUP)
+    return current.where("judged").alias("p").join(scale.alias("c"), same).select(
+        *[f"p.{c}" for c in names], (F.col("p.distance") / F.greatest("c.scale", F.lit(1.0))).alias("distance")
     )
 
 
@@ -166,14 +208,14 @@ def judge_quality(documents: DataFrame) -> DataFrame:
     ``base_failed`` marks texts with fewer than 10 words or with more than a
     fifth of their words in repeated windows.  The others are kept unless they
     are outliers of their group; a null language or source is a group of its own.
+    Every text is judged, however few there are of its source or language.
     """
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     counted = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
     measured = text_statistics(documents.select("doc_id", "text", "lang", "source")).withColumn("base_failed", failed)
     table = keep(measured.select(*counted, "lang", "source", *[f.alias(n) for f, n in zip(_features(), FEATURES)]), "quality")
     passed = outlier_distances(table.where(~F.col("base_failed")))
-    near = (F.col("distance") <= MOST_DISTANCE) | (F.col("members") < LEAST_GROUP)
-    judged = passed.select(*counted, near.alias("kept"), "distance")
+    judged = passed.select(*counted, (F.col("distance") <= MOST_DISTANCE).alias("kept"), "distance")
     rest = table.where("base_failed").select(*counted, F.lit(False).alias("kept"), F.lit(None).cast("double").alias("distance"))
     return judged.unionByName(rest)
 

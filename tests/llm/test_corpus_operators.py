@@ -289,3 +289,15 @@ def test_short_and_numeric_benchmark_items_are_found_at_every_place(spark):
     texts += [prose(7, 40), "Next in 3, 5, 7, 11, 13, 17?", "who painted"]
     got = decontamination.contaminated(documents(spark, texts), table).collect()
     assert {(r.doc_id, r.item_id, r.exact) for r in got} == {(4 * i + n, i, True) for i in range(3) for n in range(4)}
+
+
+def test_quality_outliers_of_rare_sources_and_small_tables_are_found(spark):
+    # Noise made up for this test.
+    noise = " ".join(f"{w}###" for w in prose(1, 90).split())
+    usual = [(n, prose(n, 80 + n % 40), "en", "s") for n in range(100)]
+    rare = [(100, prose(100, 90), "en", "rare"), (101, noise, "en", "rare"), (102, prose(102, 90), None, "s"), (103, noise, None, None)]
+    for rows in (usual + rare, usual[:20] + rare):
+        table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+        got = quality.judge_quality(table).collect()
+        assert len(got) == len(rows)
+        assert {r.doc_id for r in got if not r.kept} == {101, 103}
