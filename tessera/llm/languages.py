@@ -22,10 +22,6 @@ from .tables import in_part, read, text_batches
 
 ORDER = 4
 DISCOUNT = 0.75
-#: At most this many four-letter sequences of all languages stay in the model.
-#: A language keeps those that make up at least (languages / MODEL_GRAMS) of it,
-#: so the bound holds whatever the corpus size.
-MODEL_GRAMS = 1_000_000
 #: Sequences that a task holds before it adds them up.
 HELD_GRAMS = 1_000_000
 UNDETERMINED = "und"
@@ -213,17 +209,10 @@ def build_model(counts: pd.DataFrame) -> LanguageModel:
     )
 
 
-def train(documents: DataFrame, model_grams: int = MODEL_GRAMS) -> LanguageModel:
-    """Fit the models to all ``lang, text`` rows that have both."""
+def train(documents: DataFrame) -> LanguageModel:
+    """Fit the models to all ``lang, text`` rows that have both.  Every sequence counts, however rare."""
     text_batches(documents.sparkSession)
-    counts = count_grams(documents).persist()
-    totals = {row["lang"]: row["total"] for row in counts.groupBy("lang").agg(F.sum("n").alias("total")).collect()}
-    least = F.lit(None).cast("double")
-    for lang, total in totals.items():
-        least = F.when(F.col("lang") == lang, F.lit(total * len(totals) / model_grams)).otherwise(least)
-    kept = counts.where(F.col("n") >= least).toPandas() if totals else pd.DataFrame({"lang": [], "gram": [], "n": []})
-    counts.unpersist()
-    return build_model(kept)
+    return build_model(count_grams(documents).toPandas())
 
 
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:

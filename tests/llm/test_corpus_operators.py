@@ -301,3 +301,9 @@ def test_quality_outliers_of_rare_sources_and_small_tables_are_found(spark):
         got = quality.judge_quality(table).collect()
         assert len(got) == len(rows)
         assert {r.doc_id for r in got if not r.kept} == {101, 103}
+
+
+def test_rare_letter_sequences_stay_in_the_language_model(spark):
+    text = (prose(1, 1000) + " ") * 250 + "qxzj"
+    model = languages.train(spark.createDataFrame([("aa", text)], "lang string, text string"))
+    assert languages.grams("qxzj")[-1] in model.keys[-1]
