@@ -22,6 +22,12 @@ from .tables import in_part, read, text_batches
 
 ORDER = 4
 DISCOUNT = 0.75
+#: One labelled text in so many is not counted but shows what texts of its language cost.
+CALIBRATION = 10
+#: Languages with fewer texts need them all for the counts.
+LEAST_TEXTS = 20
+#: A text may cost this many times what the dearest hundredth of its language costs.
+TOLERANCE = 1.5
 #: Sequences that a task holds before it adds them up.
 HELD_GRAMS = 1_000_000
 UNDETERMINED = "und"
@@ -113,6 +119,7 @@ class LanguageModel:
     unseen: float
     typical: np.ndarray
     spread: np.ndarray
+    limits: np.ndarray
 
     def score(self, sequences: np.ndarray, order: int = ORDER) -> np.ndarray:
         """Log-probability of the last letter of each sequence, by language."""
@@ -144,8 +151,7 @@ class LanguageModel:
         best = int(np.argmin(cost))
         # How far the winner stands out, as if over a text of 100 letters at most.
         share = 1.0 / np.exp((cost[best] - cost) * min(total, 100)).sum()
-        # Most of the way from the language's own cost to that of unknown letters.
-        limit = 0.2 * self.typical[best] - 0.8 * self.unseen + 3 * self.spread[best] / np.sqrt(total)
+        limit = self.limits[best] + 3 * self.spread[best] / np.sqrt(total)
         return self.languages[best], float(share), float(cost[best]), bool(cost[best] > limit)
 
 
@@ -169,7 +175,7 @@ def build_model(counts: pd.DataFrame) -> LanguageModel:
         tables.append(levels)
     count = len(languages)
     if not count:
-        return LanguageModel([], [], [], [], 0.0, np.empty(0), np.empty(0))
+        return LanguageModel([], [], [], [], 0.0, np.empty(0), np.empty(0), np.empty(0))
     # A sequence needs both its end and its beginning, the context, one level below.
     keys = [np.unique(np.concatenate([levels[-1][0] for levels in tables]))]
     for k in range(ORDER - 1, 0, -1):
@@ -204,15 +210,32 @@ def build_model(counts: pd.DataFrame) -> LanguageModel:
         cost = -scores[-1][np.searchsorted(keys[-1], own), column]
         typical[column] = (cost * n).sum() / n.sum()
         spread[column] = np.sqrt(((cost - typical[column]) ** 2 * n).sum() / n.sum())
+    # Until texts show better: most of the way to the cost of a letter drawn from the language's own ones.
+    limits = 0.2 * typical + 0.8 * np.log([len(levels[0][0]) + 1.0 for levels in tables])
     return LanguageModel(
-        languages, keys, [s.astype(np.float32) for s in scores], [b.astype(np.float32) for b in backoff], unseen, typical, spread
+        languages, keys, [s.astype(np.float32) for s in scores], [b.astype(np.float32) for b in backoff], unseen, typical, spread, limits
     )
 
 
 def train(documents: DataFrame) -> LanguageModel:
-    """Fit the models to all ``lang, text`` rows that have both.  Every sequence counts, however rare."""
+    """Fit the models to all ``lang, text`` rows that have both.
+
+    Every sequence counts, however rare.  Some texts of each language are left
+    out of the counts, and their cost sets the limit for rejection.
+    """
     text_batches(documents.sparkSession)
-    return build_model(count_grams(documents).toPandas())
+    labelled = documents.where("lang is not null and text is not null").select("lang", "text")
+    drawn = F.pmod(F.xxhash64("text"), F.lit(CALIBRATION)) == 0
+    sizes = labelled.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.count_if(drawn).alias("drawn")).collect()
+    # Copies are drawn together; a language must not lose most of its texts.
+    large = [row["lang"] for row in sizes if row["n"] >= LEAST_TEXTS and 0 < row["drawn"] <= row["n"] / 2]
+    aside = drawn & F.col("lang").isin(large)
+    model = build_model(count_grams(labelled.where(~aside)).toPandas())
+    if large:
+        judged = identify(labelled.where(aside), model).where("lang_pred = lang")
+        for row in judged.groupBy("lang").agg(F.percentile_approx("nats_per_letter", 0.99, 1000).alias("cost")).collect():
+            model.limits[model.languages.index(row["lang"])] = TOLERANCE * row["cost"]
+    return model
 
 
 def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:

@@ -307,3 +307,13 @@ def test_rare_letter_sequences_stay_in_the_language_model(spark):
     text = (prose(1, 1000) + " ") * 250 + "qxzj"
     model = languages.train(spark.createDataFrame([("aa", text)], "lang string, text string"))
     assert languages.grams("qxzj")[-1] in model.keys[-1]
+
+
+def test_a_large_alphabet_does_not_let_noise_pass(spark):
+    # Noise and a language of 4000 letters, made up for this test.
+    r = random.Random(1)
+    rows = [("aa", prose(n, 60)) for n in range(60)]
+    rows += [("zz", "".join(chr(0x4E00 + r.randrange(4000)) for _ in range(400))) for _ in range(60)]
+    model = languages.train(spark.createDataFrame(rows, "lang string, text string"))
+    assert model.judge("".join(r.choices("abcdefghijklmnopqrstuvwxyz    ", k=500)))[3]
+    assert not model.judge(prose(99, 60))[3]
