@@ -8,13 +8,13 @@ its language usually does is rejected.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +31,8 @@ TOLERANCE = 1.5
 #: Sequences that a task holds before it adds them up.
 HELD_GRAMS = 1_000_000
 UNDETERMINED = "und"
-BLOCK_CHARS = 1 << 20
-_NOT_LETTERS = re.compile(r"[\W\d_]+")
+BLOCK_CHARS = 1 << 18
+_NOT_LETTERS = regex.compile(r"\P{L}+")
 
 
 def letters(text: str | None) -> str:
@@ -254,6 +254,17 @@ def identify(documents: DataFrame, model: LanguageModel) -> DataFrame:
     return judged.select(*[c for c in judged.columns if c != "_judged"], *[F.col("_judged")[n].alias(n) for n in names])
 
 
+def in_known_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows whose ``text`` fits a language of the model, with all their columns."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def fitting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array([not shared.value.judge(text.as_py())[3] for text in batch["text"]], pa.bool_()))
+
+    return documents.mapInArrow(fitting, documents.schema)
+
+
 def train_on_labelled(documents: DataFrame) -> LanguageModel:
     """Fit the models to four fifths of the labelled documents, by their ids."""
     return train(documents.where(~in_part(F.col("doc_id"), 5, 0)))

@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .pair_encoding import lower_casing_model
 from .tables import keep, read
 
 CAPACITY = 4096
@@ -28,7 +29,8 @@ SHARD_PIECES = 20_000
 REMEMBERED_WORDS = 300_000
 LONGEST_REMEMBERED = 64
 #: Latin letters, then marks other than the apostrophe, which the tokenizer splits there.
-_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ɏ]+)([.,;:!?]*)")
+#: A lower-case İ ends in a mark of its own, so words with it are encoded as they are.
+_PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-įı-ȳ]+)([.,;:!?]*)")
 # Python splits at these four separators, the tokenizer does not.
 _SEPARATORS = ("\x1c", "\x1d", "\x1e", "\x1f")
 
@@ -46,6 +48,7 @@ class WordIds(dict):
         super().__init__()
         self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(file)
+        lower_casing_model(self.tokenizer, file)
         #: How the model writes each letter, byte by byte.
         self.spelling = {code: self.tokenizer.pre_tokenizer.pre_tokenize_str(chr(code))[0][0] for code in range(0xC0, 0x250)}
 

@@ -123,24 +123,29 @@ def byte_letters() -> list[str]:
     return [chr(byte if byte in own else next(others)) for byte in range(256)]
 
 
-class PairTokenizer:
-    """Encodes and decodes with the vocabulary and merges of a tokenizer file.
+def lower_casing_model(tokenizer, file: str) -> dict:
+    """The description of a byte-level model with word ends that lower-cases text,
+    drops white space and has no decoder; ``ValueError`` for another kind."""
+    described = json.loads(tokenizer.to_str())
+    steps = [step["type"] for step in (described["normalizer"] or {}).get("normalizers", [])]
+    splits = [step.get("pattern", {}).get("Regex") for step in (described["pre_tokenizer"] or {}).get("pretokenizers", [])]
+    words = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+    end = described["model"].get("end_of_word_suffix")
+    if not end or steps != ["NFC", "Replace", "Lowercase"] or splits != [words, None] or described["decoder"]:
+        raise ValueError(f"{file} does not describe a lower-casing byte-level model with word ends")
+    return described
 
-    The file must describe a byte-level model with word ends that lower-cases
-    text, drops white space and has no decoder; another kind raises ``ValueError``.
-    """
+
+class PairTokenizer:
+    """Encodes and decodes with the vocabulary and merges of a tokenizer file
+    of the kind that ``lower_casing_model`` accepts."""
 
     def __init__(self, file: str):
         from tokenizers import Tokenizer
 
         own = Tokenizer.from_file(file)
-        described = json.loads(own.to_str())
-        model, end = described["model"], described["model"].get("end_of_word_suffix")
-        steps = [step["type"] for step in (described["normalizer"] or {}).get("normalizers", [])]
-        splits = [step.get("pattern", {}).get("Regex") for step in (described["pre_tokenizer"] or {}).get("pretokenizers", [])]
-        words = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-        if not end or steps != ["NFC", "Replace", "Lowercase"] or splits != [words, None] or described["decoder"]:
-            raise ValueError(f"{file} does not describe a lower-casing byte-level model with word ends")
+        described = lower_casing_model(own, file)
+        model, end = described["model"], described["model"]["end_of_word_suffix"]
         self.normalizer, self.splitter = own.normalizer, own.pre_tokenizer[0]
         ids = model["vocab"]
         pairs = [pair if isinstance(pair, list) else pair.split(" ") for pair in model["merges"]]

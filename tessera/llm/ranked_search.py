@@ -251,7 +251,9 @@ def _search_block(documents: DataFrame, queries: list[tuple[int, list[bytes]]],
                     columns = [np.full(len(found), number), [item_id] * len(found), found, scores]
                     yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["query", "item_id", "doc_id", "score"])
 
-    return index.select("doc_ids", "lengths", "starts", "terms", "counts").mapInArrow(search, "query long, item_id long, doc_id long, score long")
+    # A segment is little to read but takes seconds to search.
+    spread = index.repartition(max(index.count(), 1))
+    return spread.select("doc_ids", "lengths", "starts", "terms", "counts").mapInArrow(search, "query long, item_id long, doc_id long, score long")
 
 
 def ranked_search(documents: DataFrame, queries: DataFrame, hits: int = HITS) -> DataFrame:

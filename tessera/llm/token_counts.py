@@ -51,8 +51,8 @@ class PartCounts(dict):
         super().__init__(self.whole)
 
     def __missing__(self, part: str) -> int:
-        # The model itself puts one space in front of what it encodes.
-        count = len(self.model.encode(part[1:]))
+        # The model itself puts one space in front of what it encodes, unless that is nothing.
+        count = len(self.model.encode(part[1:])) if len(part) > 1 else 1
         if len(part) <= LONGEST_REMEMBERED:
             if len(self) >= len(self.whole) + REMEMBERED_PARTS:
                 self.clear()

@@ -25,9 +25,8 @@ WINDOW = 4
 #: What a match is worth where quotation marks enclose it or reporting words stand near.
 QUOTED_WEIGHT = 0.4
 REPORTING = frozenset("said says wrote called quote quoted quoting term word slur insult dit mot sagte wort dijo palabra".split())
-#: A term stands in at least this share of the toxic training documents, which
-#: bounds the lexicon by the words of a document, whatever the corpus size.
-LEAST_SHARE = 0.002
+#: Terms are learned from about so many labelled documents at most, drawn by their ids.
+LABELLED_DOCUMENTS = 200_000
 #: Misspellings of a term count if this share of the documents with such words is toxic.
 LEAST_CLOSE = 0.75
 MOST_STATES = 200_000
@@ -166,33 +165,45 @@ def toxicity(text: str | None, lexicon: Lexicon, base: float) -> tuple[float, in
     return 1.0 - clean, matches
 
 
-def word_statistics(labelled: DataFrame) -> DataFrame:
-    """``word, toxic, total``: documents that hold each word, over ``text, toxic`` rows.
+def labelled_texts(documents: DataFrame, labels: DataFrame, most: int = LABELLED_DOCUMENTS) -> DataFrame:
+    """``doc_id, toxic`` of documents with different texts, about ``most`` at most.
 
-    Texts that repeat word for word count once.
+    Texts that repeat word for word count once, with the label of the smallest id.
     """
-    distinct = labelled.select(F.xxhash64("text").alias("key"), "text", "toxic").dropDuplicates(["key"])
+    labels = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    count = labels.count()
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 32)) < int((1 << 32) * min(most / max(count, 1), 1.0))
+    keys = documents.where("text is not null").select("doc_id", F.xxhash64("text").alias("key"))
+    # The labels are few enough for every executor, so neither ids nor texts move.
+    first = keys.join(F.broadcast(labels.where(drawn)), "doc_id").groupBy("key").agg(F.min(F.struct("doc_id", "toxic")).alias("first"))
+    return keep(first.select("first.*"), "labelled-texts")
+
+
+def word_statistics(documents: DataFrame, labelled: DataFrame) -> DataFrame:
+    """``word, toxic, total``: documents that hold each word, among the ``labelled`` ones."""
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
     return (
-        distinct.select(F.explode(words).alias("word"), "toxic")
+        documents.join(F.broadcast(labelled), "doc_id")
+        .select(F.explode(words).alias("word"), "toxic")
         .where("word != ''")
         .groupBy("word")
         .agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("total"))
     )
 
 
-def learn(labelled: DataFrame) -> tuple[Lexicon, float]:
-    """A lexicon, and the score of texts without a match, from ``text, toxic`` rows.
+def learn(documents: DataFrame, labels: DataFrame, most: int = LABELLED_DOCUMENTS) -> tuple[Lexicon, float]:
+    """A lexicon, and the score of texts without a match, from ``doc_id, text`` and
+    ``doc_id, toxic`` rows, of which about ``most`` are used.
 
     A term is a word whose documents are toxic far more often than chance allows
     among so many words.  Its misspellings count as far as the documents with
     words so close to it are toxic too.
     """
-    labelled = labelled.where("text is not null and toxic is not null")
+    labelled = labelled_texts(documents, labels, most)
     sizes = labelled.agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("total")).first()
     if not sizes["toxic"]:
         return Lexicon({}), 0.01
-    words = keep(word_statistics(labelled), "word-statistics")
+    words = keep(word_statistics(documents, labelled), "word-statistics")
     rate = min(sizes["toxic"] / sizes["total"], 0.5)
     chance = math.log(max(words.count(), 1)) + 3
     share = F.col("toxic") / F.col("total")
@@ -202,7 +213,6 @@ def learn(labelled: DataFrame) -> tuple[Lexicon, float]:
     ).otherwise(0.0)
     terms = words.where(
         (F.length("word") >= 3)
-        & (F.col("toxic") >= LEAST_SHARE * sizes["toxic"])
         & (share >= 0.6)
         & (evidence >= chance)
     ).toPandas()
@@ -250,7 +260,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     documents = read(spark, folder, "documents").select("doc_id", "text")
     held_out = F.coalesce(in_part(F.col("doc_id"), 4, 2), F.lit(False))
     labels = read(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
-    lexicon, base = learn(documents.join(labels, "doc_id").select("text", "toxic"))
+    lexicon, base = learn(documents, labels)
     return score(documents, lexicon, base).select(
         "doc_id",
         held_out.alias("held_out"),

@@ -40,7 +40,7 @@ def tokenizer(name):
     return os.path.join(folder, name)
 
 
-ODD_TEXTS = [None, "", "  ", "a  b \n c", "▁▁x ▁", "<s> </s> <0x0A>", "\0 x\x1dy", "İSTANBUL ΣΑΣ.", "<|endoftext|> a", "字漢字 I'LL 12³", "x" * 3000]
+ODD_TEXTS = [None, "", "  ", "a  b \n c", "▁▁x ▁", "<s> </s> <0x0A>", "\0 x\x1dy", "İSTANBUL ΣΑΣ.", "<|endoftext|> a", "字漢字 I'LL 12³", "x" * 3000, "word ", "a\n ", " ", "ABİ.", "İ!"]
 
 
 def documents(spark, texts):
@@ -159,6 +159,11 @@ def test_languages_are_told_apart_and_noise_is_rejected(spark):
         assert 0 <= row.score <= 1
     assert model.judge("ЖЖЖ ШШШ ЩЩЩ ЪЪЪ ЫЫЫ ЬЬЬ")[3]
     assert languages.train(table.limit(0)).judge("text")[0] == "und"
+    assert model.judge("½ ② x³"[:3])[0] == "und"
+    fitting = languages.in_known_language(tried, model)
+    assert fitting.columns == tried.columns
+    rejected = {row.doc_id for row in languages.identify(tried, model).where("rejected").collect()}
+    assert {row.doc_id for row in fitting.collect()} == {row.doc_id for row in tried.collect()} - rejected
 
 
 def test_misspelled_terms_are_found_and_quotation_weighs_less():
@@ -186,7 +191,7 @@ def test_url_verdicts_follow_aliases(spark):
     got = {r.page_id: r for r in urls.judge_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
     assert {n: r.verdict for n, r in got.items()} == {1: "block", 2: "block", 3: "block", 4: "allow", 5: "allow", 6: "block", 7: "allow"}
     assert (got[6].host, got[6].path, got[6].rule) == ("www.example.org", "/es/1", "example.org/es/")
-    assert (got[4].host, got[5].host, got[7].rule) == ("", "", "org/")
+    assert (got[4].host, got[5].host, got[7].path, got[7].rule) == ("", "", "", None)
 
 
 def test_components(spark):
@@ -206,6 +211,40 @@ def test_quality_counts_and_outliers(spark):
     assert (got[300].n_words, got[302].n_repeat_words, got[303].n_symbols, got[303].base_failed) == (0, 50, 270, False)
 
 
+def test_toxic_terms_are_learned_from_labelled_texts(spark):
+    # Texts and the word "zogwort" are made up; every fifth document is toxic, and one text repeats.
+    texts = [f"{prose(n, 20)} {'zogwort' if n % 5 == 0 else ''}" for n in range(200)] + [f"{prose(0, 20)} zogwort"] * 50
+    table = documents(spark, [*texts, None, ""])
+    labels = table.selectExpr("doc_id", "cast(text like '%zogwort%' as int) as toxic").where("doc_id != 5")
+    assert toxicity.labelled_texts(table, labels).count() == 200
+    lexicon, base = toxicity.learn(table, labels)
+    assert set(lexicon.exact) == {"zogwort"}
+    scores = {row.doc_id: row.score for row in toxicity.score(table, lexicon, base).collect()}
+    assert scores[5] > 0.9 and [scores[1], scores[250], scores[251]] == pytest.approx([base] * 3)
+    assert toxicity.learn(table, labels.limit(0))[0].exact == {}
+
+
+def edit_distance(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        above, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            above, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, above + (x != y))
+    return row[-1]
+
+
+def test_misspellings_are_those_within_the_edit_distance():
+    r = random.Random(3)
+    terms = {"".join(r.choices("abc", k=r.randint(3, 11))): (0.9, 0.8) for _ in range(30)}
+    lexicon = toxicity.Lexicon(terms)
+    for _ in range(2000):
+        word = "".join(r.choices("abc", k=r.randint(1, 12)))
+        distances = {term: edit_distance(word, term) for term in terms}
+        near = {term: d for term, d in distances.items() if d <= toxicity.edits_allowed(term)}
+        found = lexicon.closest(word)
+        assert (found is None) == (not near) and (found is None or near[found] == min(near.values()))
+
+
 def test_reworded_benchmark_items_are_found(spark):
     # Questions made up for this test.
     item = "a train leaves the old station at 40 km per hour and needs 3 hours to reach the coast how far is it"
