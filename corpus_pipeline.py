@@ -19,8 +19,7 @@ from tessera.llm.tables import keep, read
 
 def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents whose text fits one of the languages of the corpus."""
-    model = languages.train_on_labelled(docs)
-    return languages.identify(docs, model).where("not rejected").select(*docs.columns)
+    return languages.in_known_language(docs, languages.train_on_labelled(docs))
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
