@@ -39,6 +39,8 @@ WORD_ENCODERS = [
     (E.HASHING_ENCODER, {"width": 768, "seed": 23, "lowercase": False}),
     (E.HASHING_ENCODER, {"width": 768, "seed": 37, "lowercase": True}),
 ]
+# Tokens that a word encoder of long texts takes at once.
+WINDOW = 512
 SENTENCE_ENCODERS = [
     (E.HASHING_ENCODER, {"width": 128, "seed": 5, "lowercase": True}),
     (E.HASHING_ENCODER, {"width": 768, "seed": 7, "lowercase": False}),
@@ -280,7 +282,17 @@ def embed_tokens(spark: SparkSession, root: str, encoder=WORD_ENCODERS[0]) -> Da
     The encoder sees each text's whole token sequence; tokenizing and
     encoding happen in one Arrow pass per batch (``token_vectors``).
     """
-    return E.token_vectors(raw_texts(spark, root, ["text"]), "text_id", "text", [encoder])
+    return E.token_vectors(raw_texts(spark, root, ["text"]), "text_id", "text", [encoder]).drop("win_pos")
+
+
+def embed_long_texts_job(spark: SparkSession, root: str, out: str, encoder=WORD_ENCODERS[0], window: int = WINDOW) -> DataFrame:
+    """Token vectors from an encoder that takes at most ``window`` tokens at once, written as a table."""
+    return write_table(E.token_vectors(raw_texts(spark, root, ["text"]), "text_id", "text", [encoder], window=window), out)
+
+
+def embed_long_texts(spark: SparkSession, root: str) -> DataFrame:
+    """A vector for every token of texts of any length, each from the middle of a window of 512 tokens."""
+    return embed_long_texts_job(spark, root, job_folder(spark, "embed_long_texts"))
 
 
 def embed_sentences(spark: SparkSession, root: str, encoder=SENTENCE_ENCODERS[0], case_sensitive: bool = False) -> DataFrame:
@@ -294,24 +306,14 @@ def embed_sentences(spark: SparkSession, root: str, encoder=SENTENCE_ENCODERS[0]
 
 def embed_token_docs(spark: SparkSession, root: str, encoder=WORD_ENCODERS[0]) -> DataFrame:
     """A vector for every token annotation of the tokenized documents."""
-    path, opts = encoder
     docs = read_distinct(spark, root, "token_docs", ["tokens"])
-    tokens = docs.select("doc_id", A.of_type(F.col("tokens"), A.TOKEN).alias("tokens"))
-    encoded = tokens.withColumn("e", E.encode_sequences(F.col("tokens")["result"], path, opts))
-    paired = encoded.select("doc_id", F.arrays_zip("tokens", F.col("e.vector").alias("vector")).alias("pairs"))
-    return A.exploded(paired, "doc_id", "pairs", "p").select(
-        "doc_id",
-        F.col("pos").cast("int").alias("pos"),
-        F.col("p.tokens.begin").alias("begin_pos"),
-        F.col("p.tokens.end").alias("end_pos"),
-        F.col("p.vector").alias("vector"),
-    )
+    return E.token_vectors(docs, "doc_id", "tokens", [encoder]).drop("token", "win_pos")
 
 
 def text_to_word_ensemble_job(spark: SparkSession, root: str, out: str, encoders=WORD_ENCODERS) -> DataFrame:
     """Tokens embedded by several word encoders; their float32 mean per token."""
     texts = raw_texts(spark, root, ["text"])
-    return write_table(E.token_vectors(texts, "text_id", "text", encoders, V.AVERAGE), out)
+    return write_table(E.token_vectors(texts, "text_id", "text", encoders, V.AVERAGE).drop("win_pos"), out)
 
 
 def text_to_word_ensemble(spark: SparkSession, root: str) -> DataFrame:

@@ -16,7 +16,10 @@ def work_root(spark: SparkSession) -> str:
     """The shared work folder of this session."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_work"
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        if warehouse.startswith("file:") and not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        root = f"{warehouse.rstrip('/')}/_work"
     return root.rstrip("/")
 
 
@@ -38,6 +41,18 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def write_bytes(spark: SparkSession, path: str, content: memoryview, piece: int = 1 << 22) -> str:
+    """Write a new file to the cluster's file system; returns its full address."""
+    fs, jpath = _fs(spark, path)
+    out = fs.create(jpath, False)
+    try:
+        for at in range(0, len(content), piece):
+            out.write(bytes(content[at : at + piece]))
+    finally:
+        out.close()
+    return fs.makeQualified(jpath).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists on the cluster's file system."""
     fs, jpath = _fs(spark, path)
