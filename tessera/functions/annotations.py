@@ -36,6 +36,28 @@ PLAIN_ANNOTATIONS = T.ArrayType(PLAIN_ANNOTATION)
 
 
 
+#: Where a column's schema metadata names the type of its annotations.
+TYPE_KEY = "annotator_type"
+
+
+def declared(df: DataFrame, column: str, annotator_type: str) -> DataFrame:
+    """The same rows, with the column's annotation type noted in the schema."""
+    return df.withMetadata(column, df.schema[column].metadata | {TYPE_KEY: annotator_type})
+
+
+def annotation_type(schema: T.StructType, column: str) -> str | None:
+    """The annotation type that a column was declared with, null if none was.
+
+    Raises ``ValueError`` if there is no such column or it holds no annotations.
+    """
+    if column not in schema.names:
+        raise ValueError(f"no column {column} among {', '.join(schema.names)}")
+    kind = schema[column].dataType
+    if not isinstance(kind, T.ArrayType) or not isinstance(kind.elementType, T.StructType) or "annotatorType" not in kind.elementType.names:
+        raise ValueError(f"column {column} holds {kind.simpleString()[:80]}, not annotations")
+    return schema[column].metadata.get(TYPE_KEY)
+
+
 def annotation(
     annotator_type: str | Column,
     begin: Column,

@@ -3,6 +3,7 @@
 from .aggregate import Aggregator, SentenceEmbeddingsAggregator, WordEmbeddingsAggregator
 from .camel import CamelCaseTokenizer
 from .embeddings import SentenceEmbeddings, WordEmbeddings
+from .ensemble import MeanWordVector, SentenceEnsemble, WordEnsemble
 from .punctuation import PunctuationCleaner
 from .text import DocumentAssembler, SentenceDetector, Tokenizer
 
@@ -10,11 +11,14 @@ __all__ = [
     "Aggregator",
     "CamelCaseTokenizer",
     "DocumentAssembler",
+    "MeanWordVector",
     "PunctuationCleaner",
     "SentenceDetector",
     "SentenceEmbeddings",
     "SentenceEmbeddingsAggregator",
+    "SentenceEnsemble",
     "Tokenizer",
     "WordEmbeddings",
     "WordEmbeddingsAggregator",
+    "WordEnsemble",
 ]

@@ -50,7 +50,7 @@ class _EmbeddingsAggregator(AnnotationStage):
     def setFailOnMisaligned(self, value: bool):
         return self._set(failOnMisaligned=bool(value))
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
+    def _annotate(self, dataset: DataFrame) -> DataFrame:
         cols = self.getInputCols()
         out = self.getOutputCol()
         combined = V.with_combined(dataset, cols, self.expected_type, self.getAggregator(), out)
@@ -78,7 +78,8 @@ class _EmbeddingsAggregator(AnnotationStage):
 class WordEmbeddingsAggregator(_EmbeddingsAggregator):
     """Combines word-embedding columns; metadata of the first column, minus ``pieceId``."""
 
-    expected_type = A.WORD_EMBEDDINGS
+    expected_type = produces = A.WORD_EMBEDDINGS
+    accepts = (A.WORD_EMBEDDINGS,)
     drop_metadata_keys = ("pieceId",)
 
     @keyword_only
@@ -90,7 +91,8 @@ class WordEmbeddingsAggregator(_EmbeddingsAggregator):
 class SentenceEmbeddingsAggregator(_EmbeddingsAggregator):
     """Combines sentence-embedding columns; all metadata of the first column is kept."""
 
-    expected_type = A.SENTENCE_EMBEDDINGS
+    expected_type = produces = A.SENTENCE_EMBEDDINGS
+    accepts = (A.SENTENCE_EMBEDDINGS,)
 
     @keyword_only
     def __init__(self, inputCols=None, outputCol=None, aggregator=None, failOnMisaligned=None):

@@ -20,6 +20,9 @@ class CamelCaseTokenizer(AnnotationStage):
     ``disableNumbers`` only capitals start a split.
     """
 
+    accepts = (A.TOKEN,)
+    produces = A.TOKEN
+
     disableNumbers = Param(
         Params._dummy(), "disableNumbers", "split only before capitals", TypeConverters.toBoolean
     )
@@ -38,6 +41,6 @@ class CamelCaseTokenizer(AnnotationStage):
     def getDisableNumbers(self) -> bool:
         return self.getOrDefault(self.disableNumbers)
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
+    def _annotate(self, dataset: DataFrame) -> DataFrame:
         pieces = camel.split_tokens(F.col(self.getInputCols()[0]), self.getDisableNumbers())
         return dataset.withColumn(self.getOutputCol(), camel.pieces_to_annotations(pieces))

@@ -38,6 +38,9 @@ class WordEmbeddings(_EncoderStage):
     whole token sequence.  Output annotations keep the token's span and
     carry metadata ``sentence`` and ``token`` (the embedded text)."""
 
+    accepts = (A.TOKEN,)
+    produces = A.WORD_EMBEDDINGS
+
     @keyword_only
     def __init__(self, inputCols=None, outputCol=None, encoder=None, encoderOptions=None):
         super().__init__()
@@ -46,7 +49,7 @@ class WordEmbeddings(_EncoderStage):
         )
         self._apply_kwargs(self._input_kwargs)
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
+    def _annotate(self, dataset: DataFrame) -> DataFrame:
         toks = A.of_type(F.col(self.getInputCols()[0]), A.TOKEN)
         staged = dataset.withColumn("__toks", toks)
         enc = E.encode_sequences(F.col("__toks")["result"], self.getOrDefault(self.encoder), self._options())
@@ -74,6 +77,9 @@ class SentenceEmbeddings(_EncoderStage):
     false the encoder sees lower-cased text, so sentences differing only in
     case get equal vectors."""
 
+    accepts = (A.SENTENCE,)
+    produces = A.SENTENCE_EMBEDDINGS
+
     caseSensitive = Param(Params._dummy(), "caseSensitive", "encode text as written", TypeConverters.toBoolean)
 
     @keyword_only
@@ -91,7 +97,7 @@ class SentenceEmbeddings(_EncoderStage):
     def setCaseSensitive(self, value: bool):
         return self._set(caseSensitive=bool(value))
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
+    def _annotate(self, dataset: DataFrame) -> DataFrame:
         sents = A.of_type(F.col(self.getInputCols()[0]), A.SENTENCE)
         staged = dataset.withColumn("__sents", sents)
         texts = F.col("__sents")["result"]

@@ -21,6 +21,9 @@ class PunctuationCleaner(AnnotationStage):
     exceptions and keeps duplicates.
     """
 
+    accepts = (A.TOKEN,)
+    produces = A.TOKEN
+
     punctuations = Param(Params._dummy(), "punctuations", "marks to drop", TypeConverters.toListString)
     exceptions = Param(Params._dummy(), "exceptions", "marks never dropped", TypeConverters.toListString)
 
@@ -55,7 +58,7 @@ class PunctuationCleaner(AnnotationStage):
         """Marks that will be dropped: punctuations minus exceptions."""
         return P.effective_marks(self.getPunctuations(), self.getExceptions())
 
-    def _transform(self, dataset: DataFrame) -> DataFrame:
+    def _annotate(self, dataset: DataFrame) -> DataFrame:
         source = F.col(self.getInputCols()[0])
         kept = P.clean(source, self.effectiveMarks())
         with_vectors = F.transform(

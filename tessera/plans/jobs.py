@@ -25,7 +25,9 @@ from ..operators import (
     DocumentAssembler,
     PunctuationCleaner,
     SentenceDetector,
+    SentenceEnsemble,
     Tokenizer,
+    WordEnsemble,
 )
 from ..sources.tables import read_distinct, read_table
 from .output import committed, job_folder, list_dirs, write_table
@@ -74,6 +76,39 @@ def clean_token_pipeline() -> Pipeline:
     )
 
 
+def word_ensemble_pipeline(encoders=None) -> Pipeline:
+    """Text to combined word vectors: document, tokens, all encoders and their mean."""
+    return Pipeline(
+        stages=[
+            DocumentAssembler(inputCol="text", outputCol="document"),
+            Tokenizer(inputCols=["document"], outputCol="token"),
+            WordEnsemble(inputCols=["token"], outputCol="combined", encoders=encoders or WORD_ENCODERS),
+        ]
+    )
+
+
+def sentence_ensemble_pipeline(encoders=None) -> Pipeline:
+    """Text to combined sentence vectors: document, sentences, all encoders and their mean."""
+    return Pipeline(
+        stages=[
+            DocumentAssembler(inputCol="text", outputCol="document"),
+            SentenceDetector(inputCols=["document"], outputCol="sentence"),
+            SentenceEnsemble(inputCols=["sentence"], outputCol="combined", encoders=encoders or SENTENCE_ENCODERS),
+        ]
+    )
+
+
+def vector_rows(annotated: DataFrame, text_name: str, col: str = "combined") -> DataFrame:
+    return A.exploded(annotated, "text_id", col, "a").select(
+        "text_id",
+        F.col("pos").cast("int").alias("pos"),
+        F.col("a.result").alias(text_name),
+        F.col("a.begin").alias("begin_pos"),
+        F.col("a.end").alias("end_pos"),
+        F.col("a.embeddings").alias("vector"),
+    )
+
+
 def saved_model(pipeline: Pipeline, sample: DataFrame, path: str) -> PipelineModel:
     """Fit (the stages learn nothing), save, and load the model back."""
     pipeline.fit(sample).write().overwrite().save(path)
