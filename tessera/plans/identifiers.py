@@ -10,7 +10,8 @@ from ..sources.tables import read_distinct, read_table
 from .output import job_folder, write_table
 from .texts import first_flags, identifier_pieces
 
-IDENTIFIER = r"[0-9_]*[A-Za-z][A-Za-z0-9_]*"
+# Runs of these characters are identifiers if they hold a letter.
+IDENTIFIER_RUN = "[A-Za-z0-9_]+"
 
 
 def first_deliveries(feed: DataFrame) -> DataFrame:
@@ -53,7 +54,8 @@ def spellings(texts: DataFrame) -> DataFrame:
     Occurrences are added up before the shuffle, and names are made once for
     each spelling rather than for each occurrence.
     """
-    found = F.regexp_extract_all("text", F.lit(IDENTIFIER), F.lit(0))
+    runs = F.regexp_extract_all("text", F.lit(IDENTIFIER_RUN), F.lit(0))
+    found = F.filter(runs, lambda run: run.rlike("[A-Za-z]"))
     flagged = texts.where("text is not null").select(F.explode(first_flags(found)).alias("f"))
     counted = flagged.groupBy(F.col("f.piece").alias("spelling")).agg(
         F.count(F.lit(1)).alias("occurrences"), F.sum("f.first").cast("long").alias("texts")

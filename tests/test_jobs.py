@@ -106,3 +106,11 @@ def test_agreement_matches_the_formula(spark):
     assert got["a", "c"] == pytest.approx((40, 1.0))
     empty = agreement.agreement(spark.createDataFrame([], schema), widths).collect()
     assert [tuple(r)[2:] for r in empty] == [(0, None)] * 3
+
+
+def test_long_runs_of_digits_are_no_identifiers(spark):
+    # A made-up log line.
+    rows = [(1, "9" * 200_000 + " 12_getName3 __ 7 get_name_3"), (2, "12GetName3 get_name_3")]
+    texts = spark.createDataFrame(rows, "text_id long, text string")
+    found = {r["spelling"] for r in identifiers.spellings(texts).collect()}
+    assert found <= {"12_getName3", "12GetName3", "get_name_3"} and found
