@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .shingles import band_keys, shingle_set, sketch
+from .shingles import DIGEST_WORDS, band_keys, parity_digest, shingle_set, sketch
 from .tables import keep, read
 
 #: Coordinates in each band.
@@ -63,16 +63,17 @@ def sketches(documents: DataFrame, count: int) -> DataFrame:
 
 
 def shingle_sets(documents: DataFrame) -> DataFrame:
-    """``doc_id, shingles`` with the sorted distinct shingle hashes of each text."""
+    """``doc_id, shingles, digest``: the sorted distinct shingle hashes of each text and their parity digest."""
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             # Row by row in small batches, since sets are larger than texts.
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                found = shingle_set(text.as_py()).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array([doc_id], pa.int64()), pa.array([found], pa.list_(pa.int64()))], ["doc_id", "shingles"])
+                found = shingle_set(text.as_py())
+                lists = [pa.array([x.view(np.int64)], pa.list_(pa.int64())) for x in (found, parity_digest(found))]
+                yield pa.RecordBatch.from_arrays([pa.array([doc_id], pa.int64()), *lists], ["doc_id", "shingles", "digest"])
 
-    return documents.select("doc_id", "text").mapInArrow(compute, "doc_id long, shingles array<long>")
+    return documents.select("doc_id", "text").mapInArrow(compute, "doc_id long, shingles array<long>, digest array<long>")
 
 
 def _possible(a: str, b: str, percent: int) -> Column:
@@ -82,6 +83,16 @@ def _possible(a: str, b: str, percent: int) -> Column:
     return 100 * most >= percent * (F.col(f"{a}.size") + F.col(f"{b}.size") - most)
 
 
+def _close(a: str, b: str, percent: int) -> Column:
+    """Whether two sets can be similar enough, given their digests.
+
+    The sets differ in at least as many shingles as their digests do in bits.
+    """
+    size = F.col(f"{a}.size") + F.col(f"{b}.size")
+    bits = (F.bit_count(F.get(f"{a}.digest", F.lit(i)).bitwiseXOR(F.get(f"{b}.digest", F.lit(i)))) for i in range(DIGEST_WORDS))
+    return (100 + percent) * (size - sum(bits, F.lit(0))) >= 2 * percent * size
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``a, b`` pairs whose full sets are similar enough."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("sa"))
@@ -140,11 +151,17 @@ def near_duplicates(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     apart = live.join(found, "doc_id", "left").withColumn("part", F.coalesce("component", "doc_id"))
     mixed = apart.groupBy("band", "key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high").select("band", "key")
     bands = classes.select(F.col("class_id").alias("doc_id"), "bands")
-    apart = keep(apart.join(mixed, ["band", "key"]).join(bands, "doc_id"), "apart")
+    apart = apart.join(mixed, ["band", "key"]).join(bands, "doc_id").join(sets.select("doc_id", "digest"), "doc_id")
+    apart = keep(apart, "apart")
     band = F.filter(F.sequence(F.lit(0), F.lit(count - 1)), lambda i: F.get("x.bands", i) == F.get("y.bands", i))[0]
     across = apart.alias("x").join(
         apart.alias("y"),
-        same & (F.col("x.doc_id") < F.col("y.doc_id")) & (F.col("x.part") != F.col("y.part")) & _possible("x", "y", percent) & (band == F.col("x.band")),
+        same
+        & (F.col("x.doc_id") < F.col("y.doc_id"))
+        & (F.col("x.part") != F.col("y.part"))
+        & _possible("x", "y", percent)
+        & _close("x", "y", percent)
+        & (band == F.col("x.band")),
     )
     across = _confirmed(across.select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")), sets, percent)
     groups = connected_components(links.unionByName(keep(across, "links")))

@@ -12,6 +12,8 @@ import numpy as np
 import pandas as pd
 
 SHINGLE_WORDS = 5
+#: 64-bit words of a parity digest.
+DIGEST_WORDS = 32
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -81,6 +83,17 @@ def band_keys(coordinates: np.ndarray, bands: int) -> np.ndarray:
     return mix(out)
 
 
+def parity_digest(shingles: np.ndarray) -> np.ndarray:
+    """A fixed number of bits, each the parity of the shingles dealt to it.
+
+    A shingle that only one of two sets holds flips one bit, so two digests never
+    differ in more bits than their sets do in shingles.
+    """
+    place = (mix(shingles ^ _GOLDEN) % np.uint64(64 * DIGEST_WORDS)).astype(np.int64)
+    odd = np.bincount(place, minlength=64 * DIGEST_WORDS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.uint64)
+
+
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """Whether 100 * intersection >= percent * union, for sorted distinct hashes."""
     if min(len(a), len(b)) * 100 < percent * max(len(a), len(b)):

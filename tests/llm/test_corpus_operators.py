@@ -6,6 +6,7 @@ import os
 import pathlib
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from tessera.llm import (
     packing,
     quality,
     repeated_passages,
+    shingles,
     token_counts,
     toxicity,
     urls,
@@ -356,3 +358,43 @@ def test_a_large_alphabet_does_not_let_noise_pass(spark):
     model = languages.train(spark.createDataFrame(rows, "lang string, text string"))
     assert model.judge("".join(r.choices("abcdefghijklmnopqrstuvwxyz    ", k=500)))[3]
     assert not model.judge(prose(99, 60))[3]
+
+
+def test_digests_never_differ_more_than_their_sets():
+    rng = np.random.default_rng(5)
+    for size in (0, 1, 30, 3000, 40_000):
+        shared, a, b = (rng.integers(0, 2**63, n).astype(np.uint64) for n in (size, size // 8, size // 5))
+        left, right = np.unique(np.r_[shared, a]), np.unique(np.r_[shared, b])
+        bits = sum(int(x).bit_count() for x in shingles.parity_digest(left) ^ shingles.parity_digest(right))
+        assert bits <= len(np.setxor1d(left, right))
+        assert size == 0 or bits > 0 or len(np.setxor1d(left, right)) == 0
+
+
+def test_many_texts_just_below_the_threshold_stay_apart(spark, monkeypatch):
+    # Made-up variants of one text: each pair agrees to about 70 %, but for two that agree to more.
+    rng = np.random.default_rng(8)
+    base = [f"word{i}" for i in range(400)]
+    texts = []
+    for _ in range(120):
+        words = list(base)
+        for at in rng.choice(400, 8, replace=False):
+            words[at] = f"other{rng.integers(3)}"
+        texts.append(" ".join(words))
+    texts.append(texts[7] + " end")
+    compared, confirmed = [], near_duplicates._confirmed
+
+    def counted(pairs, sets, percent):
+        compared.append(pairs.count())
+        return confirmed(pairs, sets, percent)
+
+    monkeypatch.setattr(near_duplicates, "_confirmed", counted)
+    got = {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(documents(spark, texts)).collect()}
+    sets = [shingles.shingle_set(t) for t in texts]
+    linked = [(a, b) for a in range(121) for b in range(a) if shingles.similar(sets[a], sets[b], 85)]
+    component = list(range(121))
+    for _ in component:
+        for a, b in linked:
+            component[a] = component[b] = min(component[a], component[b])
+    ids = sorted(got)
+    assert [got[i] for i in ids] == [ids[c] for c in component]
+    assert compared[1] < 120 * 119 / 2 / 10
