@@ -29,10 +29,13 @@ PASSAGE = 200
 ANCHOR = 50
 #: Bytes on each side of an anchor that a passage around it can reach.
 REACH = PASSAGE - ANCHOR
-BLOCK = 1 << 20
+#: Bytes of a text that are hashed at a time; the anchors do not depend on it.
+BLOCK = 1 << 16
 #: Anchors with more different surroundings than this are settled by counting
 #: hashed passages, which no single task has to hold.
 SORTED_TOGETHER = 50_000
+#: Surroundings that a task holds before it hands them on.
+ROWS_OUT = 4096
 _ODD = 0x9E3779B97F4A7C15
 
 
@@ -162,6 +165,9 @@ def _surroundings(documents: DataFrame, needed: DataFrame) -> DataFrame:
                     at = place["at"]
                     left = data[max(0, at - REACH) : at][::-1]
                     rows.append((place["anchor"], place["around"], left, data[at + ANCHOR : at + PASSAGE]))
+                    if len(rows) >= ROWS_OUT:
+                        yield _batch(_SURROUNDINGS, list(zip(*rows)))
+                        rows = []
             yield _batch(_SURROUNDINGS, list(zip(*rows)) or [[]] * 4)
 
     places = needed.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "around", "at")).alias("places"))
@@ -240,6 +246,8 @@ def repeated_spans(documents: DataFrame, sorted_together: int = SORTED_TOGETHER)
         partial = partial.unionByName(_counted_extents(keep(around.join(many, "anchor"), "surroundings")))
     whole = kinds.where("again").select("anchor", "around", F.lit(REACH).alias("left"), F.lit(REACH).alias("right"))
     reach = whole.unionByName(partial).groupBy("anchor", "around").agg(F.max("left").alias("left"), F.max("right").alias("right"))
+    # Kept first as well: the join can then split the places of a common anchor.
+    reach = keep(reach, "anchor-extents")
     span = F.struct(
         F.greatest(F.col("at") - F.col("left"), F.lit(0)).alias("begin"), (F.col("at") + F.lit(ANCHOR) + F.col("right")).alias("end")
     )
@@ -283,7 +291,9 @@ def remove_repeats(documents: DataFrame, text: str = "text") -> DataFrame:
         return pd.Series(rows, dtype=object)
 
     joined = documents.join(repeated_spans(documents.select("doc_id", F.col(text).alias("text"))), "doc_id", "left")
-    joined = joined.withColumn(text, F.when(F.col("spans").isNull(), F.col(text)).otherwise(cut(text, "spans")))
+    # Texts without repeats are not sent to Python.
+    repeats = F.when(F.col("spans").isNotNull(), F.col(text))
+    joined = joined.withColumn(text, F.when(F.col("spans").isNull(), F.col(text)).otherwise(cut(repeats, "spans")))
     if "n_chars" in documents.columns:
         joined = joined.withColumn("n_chars", F.length(text).cast("long"))
     return joined.select(*documents.columns)
