@@ -41,6 +41,9 @@ WORD_ENCODERS = [
     (E.HASHING_ENCODER, {"width": 768, "seed": 23, "lowercase": False}),
     (E.HASHING_ENCODER, {"width": 768, "seed": 37, "lowercase": True}),
 ]
+# Merges that the incremental piece table keeps side by side.
+MERGES_HELD = 64
+FOLDED = "merge=folded"
 # Tokens that a word encoder of long texts takes at once.
 WINDOW = 512
 SENTENCE_ENCODERS = [
@@ -185,17 +188,26 @@ def day_texts(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
     )
 
 
-def _committed_merges(spark: SparkSession, store: str) -> list[str]:
-    return [m for m in list_dirs(spark, f"{store}/pieces") if committed(spark, f"{store}/pieces/{m}")]
+def _current(spark: SparkSession, store: str) -> str:
+    """Folder of the merges that count: the last finished fold and what came after it, or the store itself."""
+    for fold in reversed(list_dirs(spark, f"{store}/folds")):
+        if committed(spark, f"{store}/folds/{fold}/pieces/{FOLDED}"):
+            return f"{store}/folds/{fold}"
+    return store
+
+
+def _committed_merges(spark: SparkSession, folder: str) -> list[str]:
+    return [m for m in list_dirs(spark, f"{folder}/pieces") if committed(spark, f"{folder}/pieces/{m}")]
 
 
 def _read_merges(spark: SparkSession, store: str, table: str, schema: str) -> DataFrame:
     """The rows that finished merges wrote to one table of the store."""
     schema = f"{schema}, merge string"
-    paths = [f"{store}/{table}/{m}" for m in _committed_merges(spark, store)]
+    folder = _current(spark, store)
+    paths = [f"{folder}/{table}/{m}" for m in _committed_merges(spark, folder)]
     if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", f"{store}/{table}").parquet(*paths)
+    return spark.read.schema(schema).option("basePath", f"{folder}/{table}").parquet(*paths)
 
 
 def merged_texts(spark: SparkSession, store: str) -> DataFrame:
@@ -206,7 +218,7 @@ def merged_texts(spark: SparkSession, store: str) -> DataFrame:
 def days_to_merge(spark: SparkSession, root: str, store: str) -> list[dt.date]:
     """UTC dates of ingestion with deliveries that the store lacks (one row per day reaches the driver)."""
     rows = read_table(spark, root, "texts").select("text_id", "ingested_at")
-    if _committed_merges(spark, store):
+    if _committed_merges(spark, _current(spark, store)):
         rows = rows.join(merged_texts(spark, store), ["text_id", "ingested_at"], "left_anti")
     days = rows.select(F.floor(F.unix_micros("ingested_at") / F.lit(86_400_000_000)).alias("d")).distinct()
     return sorted(dt.date(1970, 1, 1) + dt.timedelta(days=int(r["d"])) for r in days.collect())
@@ -224,11 +236,12 @@ def merge_day(spark: SparkSession, root: str, store: str, day: dt.date, model: P
     texts = day_texts(spark, root, day)
     known = merged_texts(spark, store).where((F.col("ingested_at") >= F.lit(start)) & (F.col("ingested_at") < F.lit(stop)))
     key = ["text_id", "ingested_at"]
+    folder = _current(spark, store)
     merge = f"merge={day.isoformat()}-{uuid.uuid4().hex}"
     # The list is fixed before the pieces are made, since texts may still arrive.
-    taken = write_table(texts.select(*key).join(known, key, "left_anti").distinct(), f"{store}/texts/{merge}")
+    taken = write_table(texts.select(*key).join(known, key, "left_anti").distinct(), f"{folder}/texts/{merge}")
     latest = texts.join(taken, key, "left_semi").groupBy("text_id").agg(F.max_by("text", "ingested_at").alias("text"))
-    subtokens_of(model, latest.where(X.is_not_blank(F.col("text")))).write.parquet(f"{store}/pieces/{merge}")
+    subtokens_of(model, latest.where(X.is_not_blank(F.col("text")))).write.parquet(f"{folder}/pieces/{merge}")
 
 
 def merged_pieces(spark: SparkSession, store: str) -> DataFrame:
@@ -240,12 +253,31 @@ def merged_pieces(spark: SparkSession, store: str) -> DataFrame:
     return pieces.join(replaced, ["text_id", "merge"], "left_anti").drop("merge")
 
 
-def subtoken_table_incremental_job(spark: SparkSession, root: str, store: str) -> DataFrame:
-    """Merge texts day by day of ingestion into the piece table at ``store``."""
+def fold_merges(spark: SparkSession, store: str) -> None:
+    """Write all merges of the store as one, with only the latest pieces of each text.
+
+    Later merges go beside it and read nothing older.  Deliveries are sorted by
+    arrival, so that the merge of a day skips those of other days.  A fold that is
+    interrupted does not count, and the merges it was made from stay in place.
+    """
+    folder = f"{store}/folds/{len(list_dirs(spark, f'{store}/folds')):08d}-{uuid.uuid4().hex}"
+    texts = merged_texts(spark, store).select("text_id", "ingested_at")
+    texts.repartitionByRange("ingested_at").sortWithinPartitions("ingested_at").write.parquet(f"{folder}/texts/{FOLDED}")
+    pieces = merged_pieces(spark, store).repartition("text_id").sortWithinPartitions("text_id", "pos")
+    pieces.write.parquet(f"{folder}/pieces/{FOLDED}")
+
+
+def subtoken_table_incremental_job(spark: SparkSession, root: str, store: str, merges_held: int = MERGES_HELD) -> DataFrame:
+    """Merge texts day by day of ingestion into the piece table at ``store``.
+
+    Whenever ``merges_held`` merges stand side by side, they are folded into one.
+    """
     sample = spark.createDataFrame([], "text_id bigint, text string")
     model = saved_model(subtoken_pipeline(), sample, f"{store}/_pipeline")
     for day in days_to_merge(spark, root, store):
         merge_day(spark, root, store, day, model)
+        if len(_committed_merges(spark, _current(spark, store))) >= merges_held:
+            fold_merges(spark, store)
     return merged_pieces(spark, store)
 
 

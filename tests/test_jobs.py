@@ -38,6 +38,26 @@ def test_a_day_merged_before_it_is_over_is_completed_later(spark, scratch_dir):
     assert len(os.listdir(f"{store}/texts")) == 2
 
 
+def test_folded_merges_give_the_same_table(spark, scratch_dir):
+    root, store = f"{scratch_dir}/in", f"{scratch_dir}/store"
+    # Made-up deliveries: every day a new text and another version of text 0; the last one is blank.
+    days = [[_text(0, text, 24 * n), _text(n, f"dayNumber{n}", 24 * n)] for n, text in enumerate(["a", "bC", "dEf", "g", " "]) if n]
+    for rows in days:
+        _table(spark, rows, root, "texts")
+        table = jobs.subtoken_table_incremental_job(spark, root, store, merges_held=2)
+        whole = jobs.merged_pieces(spark, store)
+        last = {r["text_id"]: r["text"] for r in spark.read.parquet(f"{root}/texts.parquet").orderBy("ingested_at").collect()}
+        want = spark.createDataFrame(list(last.items()), "text_id bigint, text string").where("trim(text) != ''")
+        want = sorted(jobs.subtokens_of(jobs.subtoken_pipeline().fit(want), want).collect())
+        assert sorted(table.collect()) == sorted(whole.collect()) == want
+    folds = sorted(os.listdir(f"{store}/folds"))
+    assert len(folds) == 3 and len(jobs._committed_merges(spark, jobs._current(spark, store))) == 1
+    # A fold that was interrupted before its pieces were complete does not count.
+    os.makedirs(f"{store}/folds/99999999-broken/pieces/{jobs.FOLDED}")
+    assert jobs._current(spark, store).endswith(folds[-1])
+    assert jobs.days_to_merge(spark, root, store) == []
+
+
 def test_encoders_see_one_whole_text_at_a_time(spark, scratch_dir):
     spark.sparkContext.addPyFile(os.path.join(os.path.dirname(__file__), "neighbour_encoder.py"))
     _table(spark, [_text(1, "a bbb cc", 0), _text(2, "dddd", 0), _text(3, " ", 0)], scratch_dir, "texts")
