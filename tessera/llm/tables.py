@@ -14,7 +14,7 @@ DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 #: rows makes batches of tens of megabytes, held several times over in each task.
 BATCH_ROWS = 1000
 #: Bytes that go to Python at a time, so that batches of very long texts are short.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 
 
 def text_batches(spark: SparkSession) -> None:
