@@ -154,7 +154,9 @@ def write_archives(pages: DataFrame, path: str, file_records: int = FILE_RECORDS
     digest = F.sha1(html)
     digests = keep(pages.select("page_id", digest.alias("digest"), F.octet_length(html).alias("length")), "payloads")
     copies = digests.where(F.col("length") >= LEAST_REVISIT).groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n"))
-    copies = digests.join(copies.where("n > 1"), "digest").where("page_id > first").select("page_id", "first").distinct()
+    # Kept first, so that the join can split a payload that very many pages share.
+    copies = keep(copies.where("n > 1"), "shared-payloads")
+    copies = digests.join(copies, "digest").where("page_id > first").select("page_id", "first").distinct()
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members, size = [], 0
