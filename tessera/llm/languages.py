@@ -56,7 +56,8 @@ def grams(text: str) -> np.ndarray:
 
 def gram_totals(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Distinct sequences of a text and their counts, in blocks so that long texts fit."""
-    found = [np.unique(grams(text[at : at + BLOCK_CHARS]), return_counts=True) for at in range(0, len(text), BLOCK_CHARS)]
+    starts = range(0, max(len(text), 1), BLOCK_CHARS)
+    found = [np.unique(grams(text[at : at + BLOCK_CHARS]), return_counts=True) for at in starts]
     if len(found) == 1:
         return found[0]
     return _sum(np.concatenate([g for g, _ in found]), np.concatenate([n for _, n in found]))
@@ -232,7 +233,7 @@ def train(documents: DataFrame) -> LanguageModel:
     aside = drawn & F.col("lang").isin(large)
     model = build_model(count_grams(labelled.where(~aside)).toPandas())
     if large:
-        judged = identify(labelled.where(aside), model).where("lang_pred = lang")
+        judged = identify(labelled.where(aside), model).where("lang_pred = lang and nats_per_letter is not null")
         for row in judged.groupBy("lang").agg(F.percentile_approx("nats_per_letter", 0.99, 1000).alias("cost")).collect():
             model.limits[model.languages.index(row["lang"])] = TOLERANCE * row["cost"]
     return model

@@ -350,6 +350,14 @@ def test_rare_letter_sequences_stay_in_the_language_model(spark):
     assert languages.grams("qxzj")[-1] in model.keys[-1]
 
 
+def test_labelled_texts_without_letters_do_not_stop_the_training(spark):
+    rows = [("aa", prose(n, 60)) for n in range(40)] + [("aa", "12 %"), ("aa", ""), ("bb", "...")]
+    rows += [("und", f"{n} + {n}") for n in range(60)]
+    model = languages.train(spark.createDataFrame(rows, "lang string, text string"))
+    assert model.languages == ["aa"]
+    assert model.judge(prose(99, 60))[0] == "aa"
+
+
 def test_a_large_alphabet_does_not_let_noise_pass(spark):
     # Noise and a language of 4000 letters, made up for this test.
     r = random.Random(1)
