@@ -6,27 +6,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.output import job_folder, write_table
+from ..sources.tables import text_batches
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
-#: Rows that go to Python at a time.  Texts are long: Spark's default of 10,000
-#: rows makes batches of tens of megabytes, held several times over in each task.
-BATCH_ROWS = 1000
-#: Bytes that go to Python at a time, so that batches of very long texts are short.
-BATCH_BYTES = 2 << 20
-
-
-def text_batches(spark: SparkSession) -> None:
-    """Make the session send texts to Python in small batches, unless it has smaller ones."""
-    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
-    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
-        spark.conf.set(setting, BATCH_ROWS)
-    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
-    if not 0 < int(spark.conf.get(setting).rstrip("b")) <= BATCH_BYTES:
-        spark.conf.set(setting, BATCH_BYTES)
-
-
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One Parquet table of a corpus folder."""
     text_batches(spark)

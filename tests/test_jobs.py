@@ -4,11 +4,12 @@ import datetime as dt
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.functions import encoders as E
-from tessera.plans import agreement, configs, identifiers, jobs
+from tessera.plans import agreement, configs, identifiers, jobs, texts
 from tessera.sources.tables import SCHEMAS
 
 DAY = dt.datetime(2026, 3, 1, 8, 0, 0)
@@ -74,6 +75,15 @@ def test_encoders_see_one_whole_text_at_a_time(spark, scratch_dir):
         assert {(r["text_id"], r["pos"]): list(r["vector"]) for r in table.collect()} == want
 
 
+def test_texts_go_to_python_in_small_batches(spark, scratch_dir):
+    _table(spark, [_text(n, "getUser", 0) for n in range(2500)], scratch_dir, "texts")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 10_000)
+    rows = texts.raw_texts(spark, scratch_dir, ["text"]).coalesce(1)
+    sizes = rows.mapInArrow(lambda batches: (pa.RecordBatch.from_pydict({"n": [b.num_rows]}) for b in batches), "n long")
+    found = [r.n for r in sizes.collect()]
+    assert sum(found) == 2500 and max(found) <= 1000
+
+
 @pytest.mark.parametrize(
     ("setting", "valid"),
     [
