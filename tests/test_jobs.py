@@ -1,6 +1,7 @@
 """Jobs, settings and identifier queries on small built tables with known results."""
 
 import datetime as dt
+import glob
 import os
 
 import numpy as np
@@ -84,6 +85,15 @@ def test_texts_go_to_python_in_small_batches(spark, scratch_dir):
     assert sum(found) == 2500 and max(found) <= 1000
 
 
+@pytest.mark.parametrize("job", [jobs.text_to_word_ensemble_job])
+def test_vectors_of_recurring_words_take_little_space(spark, scratch_dir, job):
+    words = " ".join(f"word{n % 400}" for n in range(2400))
+    _table(spark, [_text(1, words, 0)], f"{scratch_dir}/in", "texts")
+    table = job(spark, f"{scratch_dir}/in", f"{scratch_dir}/out")
+    assert table.selectExpr("sum(size(vector))").first()[0] == 2400 * 768
+    assert sum(os.path.getsize(f) for f in glob.glob(f"{scratch_dir}/out/*.parquet")) < 2400 * 768 * 4 / 3
+
+
 @pytest.mark.parametrize(
     ("setting", "valid"),
     [
