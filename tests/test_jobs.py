@@ -85,7 +85,7 @@ def test_texts_go_to_python_in_small_batches(spark, scratch_dir):
     assert sum(found) == 2500 and max(found) <= 1000
 
 
-@pytest.mark.parametrize("job", [jobs.text_to_word_ensemble_job])
+@pytest.mark.parametrize("job", [jobs.text_to_word_ensemble_job, jobs.embed_long_texts_job])
 def test_vectors_of_recurring_words_take_little_space(spark, scratch_dir, job):
     words = " ".join(f"word{n % 400}" for n in range(2400))
     _table(spark, [_text(1, words, 0)], f"{scratch_dir}/in", "texts")
