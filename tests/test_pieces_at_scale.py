@@ -2,10 +2,12 @@
 
 import datetime as dt
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tessera.functions import camel
-from tessera.plans import corpus
+from tessera.functions.encoders import HashingEncoder
+from tessera.plans import corpus, jobs
 from tessera.sources.tables import TEXTS
 
 
@@ -31,3 +33,21 @@ def test_split_spans_keeps_ordinals_of_empty_tokens(spark):
     rows = df.orderBy("id").select(camel.split_spans(F.col("spans"))).collect()
     assert [tuple(p) for p in rows[0][0]] == [("a", 0, 0, 0), ("B", 1, 1, 0), ("1", 2, 2, 0), ("éX", 5, 6, 2)]
     assert rows[1][0] == []
+
+
+def test_texts_that_arrive_again_do_not_move_all_pieces(spark, scratch_dir):
+    _texts(spark, scratch_dir, ["oneTwo", "three"], days=2)
+    merged = jobs.subtoken_table_incremental_job(spark, scratch_dir, f"{scratch_dir}/store")
+    plan = merged._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert sorted(row["piece"] for row in merged.collect()) == ["Two", "one", "three"]
+
+
+def test_hashing_encoder_makes_the_vector_of_a_word_once():
+    encoder, made = HashingEncoder(width=8), []
+    encoder.attach(encoder.build())
+    grams = encoder._grams
+    encoder._grams = lambda text: made.append(text) or grams(text)
+    vectors = encoder.encode(["word", "other", "word"])
+    assert made == ["word", "other"]
+    assert np.array_equal(vectors[0], vectors[2]) and not np.array_equal(vectors[0], vectors[1])
