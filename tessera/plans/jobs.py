@@ -249,7 +249,10 @@ def merged_pieces(spark: SparkSession, store: str) -> DataFrame:
     pieces = _read_merges(spark, store, "pieces", PIECES)
     texts = merged_texts(spark, store).groupBy("text_id", "merge").agg(F.max("ingested_at").alias("at"))
     newest = texts.groupBy("text_id").agg(F.max(F.struct("at", "merge"))["merge"].alias("newest"))
+    # Written first: few texts arrive again, and Spark sends a table it knows to be
+    # small to the pieces instead of moving all pieces.
     replaced = texts.join(newest, "text_id").where("merge != newest").select("text_id", "merge")
+    replaced = write_table(replaced, job_folder(spark, "replaced_texts"))
     return pieces.join(replaced, ["text_id", "merge"], "left_anti").drop("merge")
 
 
