@@ -93,10 +93,12 @@ FLAGGED = T.ArrayType(T.StructType([T.StructField("piece", T.StringType()), T.St
 
 @F.arrow_udf(FLAGGED)
 def first_flags(pieces: pa.Array) -> pa.Array:
-    """``array<struct<piece, first>>`` over a text's pieces, with ``first`` = 1 on
-    one occurrence of each distinct piece text: counting texts per piece then
-    needs no (text, piece) grouping."""
-    names = pc.struct_field(pieces.flatten(), "piece")
+    """``array<struct<piece, first>>`` over a text's pieces or their texts, with
+    ``first`` = 1 on one occurrence of each distinct piece text: counting texts per
+    piece then needs no (text, piece) grouping."""
+    names = pieces.flatten()
+    if pa.types.is_struct(names.type):
+        names = pc.struct_field(names, "piece")
     sizes = pc.fill_null(pc.list_value_length(pieces), 0).to_numpy(zero_copy_only=False)
     codes = names.dictionary_encode().indices.to_numpy(zero_copy_only=False).astype(np.int64)
     first = np.zeros(len(names), np.int32)
