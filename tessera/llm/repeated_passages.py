@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import lru_cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -31,8 +31,8 @@ ANCHOR = 50
 REACH = PASSAGE - ANCHOR
 #: Bytes of a text that are hashed at a time; the anchors do not depend on it.
 BLOCK = 1 << 16
-#: Anchors with more different surroundings than this are settled by counting
-#: hashed passages, which no single task has to hold.
+#: Surroundings that one task compares.  Those of an anchor with more are first
+#: divided by the bytes that they share.
 SORTED_TOGETHER = 50_000
 #: Surroundings that a task holds before it hands them on.
 ROWS_OUT = 4096
@@ -175,50 +175,65 @@ def _surroundings(documents: DataFrame, needed: DataFrame) -> DataFrame:
     return texts.select("text", "places").mapInArrow(cut, _SURROUNDINGS)
 
 
-def _sorted_extents(surroundings: DataFrame) -> DataFrame:
-    """Extents from the interval scan, anchor by anchor."""
+def _sorted_extents(surroundings: DataFrame, group: str) -> DataFrame:
+    """Extents from the interval scan, one group of surroundings after the other."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        anchor, held, rows = None, [], []
+        group, held, rows = None, [], []
 
         def settle() -> None:
-            for (around, _, _), (left, right) in zip(held, extents([h[1] for h in held], [h[2] for h in held])):
+            for (anchor, around, _, _), (left, right) in zip(held, extents([h[2] for h in held], [h[3] for h in held])):
                 if left >= 0:
                     rows.append((anchor, around, left, right))
 
         for batch in batches:
             for found, *rest in zip(*[column.to_pylist() for column in batch.columns]):
-                if found != anchor:
+                if found != group:
                     settle()
-                    anchor, held = found, []
+                    group, held = found, []
                 held.append(rest)
             yield _batch(_EXTENT, list(zip(*rows)) or [[]] * 4)
             rows = []
         settle()
         yield _batch(_EXTENT, list(zip(*rows)) or [[]] * 4)
 
-    return surroundings.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(scan, _EXTENT)
+    rows = surroundings.select(F.col(group).alias("group"), "anchor", "around", "left", "right")
+    return rows.repartition("group").sortWithinPartitions("group").mapInArrow(scan, _EXTENT)
 
 
-def _counted_extents(surroundings: DataFrame) -> DataFrame:
-    """The same extents from the hashes of all passages around each anchor."""
+def _halved_extents(surroundings: DataFrame, sorted_together: int) -> DataFrame:
+    """The same extents for anchors with more surroundings than one task should hold.
 
-    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for anchor, around, left, right in zip(*[column.to_pylist() for column in batch.columns]):
-                data, reach = left[::-1] + right, range(max(0, REACH - len(right)), len(left) + 1)
-                hashes = [hashlib.blake2b(data[len(left) - n : len(left) - n + REACH], digest_size=8, salt=bytes([n])).digest() for n in reach]
-                size = len(hashes)
-                yield _batch(
-                    "anchor long, around long, before int, passage long",
-                    [[anchor] * size, [around] * size, list(reach), np.frombuffer(b"".join(hashes), np.int64)],
-                )
-
-    rows = surroundings.mapInArrow(passages, "anchor long, around long, before int, passage long")
-    key = ["anchor", "before", "passage"]
-    repeated = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).where("n > 1").select(*key)
-    found = rows.join(repeated, key).groupBy("anchor", "around")
-    return found.agg(F.max("before").alias("left"), (F.lit(REACH) - F.min("before")).alias("right"))
+    A passage has ``n`` bytes before its anchor and ``REACH - n`` behind it.  Those
+    with ``n`` from ``low`` to ``high`` have ``low`` bytes before and ``REACH - high``
+    behind in common, so only surroundings that agree in these are compared.  Where
+    several agree in all passages of the range, these are repeats, and one of them
+    stands for the others.  The range is halved until the groups that are left are
+    small; a range of one leaves none.
+    """
+    middle = F.expr("int((low + high) / 2)")
+    halves = F.array(F.struct("low", middle.alias("high")), F.struct((middle + 1).alias("low"), "high"))
+    columns = ["anchor", "around", "left", "right"]
+    reach = {"before": F.expr("least(length(left), high)"), "behind": F.expr(f"least(length(right), {REACH} - low)")}
+    shared = F.expr(f"xxhash64(anchor, low, substring(left, 1, low), substring(right, 1, {REACH} - high))")
+    whole = F.expr("xxhash64(substring(left, 1, before), substring(right, 1, behind))")
+    rest, found = surroundings.select(*columns, F.lit(0).alias("low"), F.lit(REACH).alias("high")), []
+    for _ in range(REACH.bit_length()):
+        # Near the edges of a text a range may have no passage.
+        rest = rest.select(*columns, F.inline(halves)).withColumns(reach).where(f"before + behind >= {REACH}")
+        rest = keep(rest.withColumns({"shared": shared, "whole": whole}), "surroundings")
+        alike = rest.groupBy("shared", "whole").agg(F.count(F.lit(1)).alias("n"), F.min("around").alias("first"))
+        alike = keep(alike, "surroundings-alike")
+        repeats = rest.join(alike.where("n > 1"), ["shared", "whole"])
+        found.append(repeats.select("anchor", "around", F.col("before").alias("left"), F.col("behind").alias("right")))
+        sizes = keep(alike.groupBy("shared").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1"), "surroundings-sizes")
+        firsts = alike.select("shared", "whole", F.col("first").alias("around"))
+        rest = rest.join(firsts, ["shared", "whole", "around"]).join(sizes, "shared")
+        found.append(_sorted_extents(rest.where(F.col("kinds") <= sorted_together), "shared"))
+        rest = rest.where(F.col("kinds") > sorted_together)
+        if not sizes.where(F.col("kinds") > sorted_together).limit(1).count():
+            break
+    return reduce(DataFrame.unionByName, found)
 
 
 def repeated_spans(documents: DataFrame, sorted_together: int = SORTED_TOGETHER) -> DataFrame:
@@ -241,9 +256,9 @@ def repeated_spans(documents: DataFrame, sorted_together: int = SORTED_TOGETHER)
     open_ = kinds.groupBy("anchor").agg(F.count(F.lit(1)).alias("kinds"), F.min("again").alias("settled")).where("not settled")
     around = keep(_surroundings(documents, kinds.join(open_.select("anchor"), "anchor")), "surroundings")
     many = open_.where(F.col("kinds") > sorted_together).select("anchor")
-    partial = _sorted_extents(around.join(many, "anchor", "left_anti"))
+    partial = _sorted_extents(around.join(many, "anchor", "left_anti"), "anchor")
     if many.limit(1).count():
-        partial = partial.unionByName(_counted_extents(keep(around.join(many, "anchor"), "surroundings")))
+        partial = partial.unionByName(_halved_extents(around.join(many, "anchor"), sorted_together))
     whole = kinds.where("again").select("anchor", "around", F.lit(REACH).alias("left"), F.lit(REACH).alias("right"))
     reach = whole.unionByName(partial).groupBy("anchor", "around").agg(F.max("left").alias("left"), F.max("right").alias("right"))
     # Kept first as well: the join can then split the places of a common anchor.

@@ -25,6 +25,7 @@ from tessera.llm import (
     urls,
     warc,
 )
+from tessera.llm.tables import keep
 
 SYLLABLES = "ra te mi lo ku sen dar vil pon gas".split()
 
@@ -150,6 +151,34 @@ def test_repeated_passages_equal_brute_force(spark, together):
         assert hashlib.sha256(rest).digest() == hashlib.sha256(expected).digest(), n
 
 
+def test_very_common_anchors_are_compared_without_listing_each_passage(spark, monkeypatch):
+    """Lines that many texts hold, with near copies of long passages around some of them."""
+    lefts, rights, copied = [], [], prose(1, 60).encode()
+    for n in range(300):
+        left, right = prose(n + 100, 40).encode()[:150], prose(n + 500, 40).encode()[:150]
+        if n % 3 == 0:
+            left, right = copied[:150], copied[150 : 150 + n % 150] + right[n % 150 :]
+        elif n % 3 == 1:
+            left = copied[: n % 90] + left[n % 90 : 60 + n % 90]
+        lefts.append(left)
+        rights.append(right)
+    rows = [(1, n, bytearray(left), bytearray(right)) for n, (left, right) in enumerate(zip(lefts, rights))]
+    written = []
+
+    def kept(df, job):
+        table = keep(df, job)
+        written.append(table.count())
+        return table
+
+    monkeypatch.setattr(repeated_passages, "keep", kept)
+    surroundings = spark.createDataFrame(rows, "anchor long, around long, left binary, right binary")
+    found = repeated_passages._halved_extents(surroundings, 40).groupBy("around").agg(F.max("left"), F.max("right"))
+    expected = {n: extent for n, extent in enumerate(repeated_passages.extents(lefts, rights)) if extent[0] >= 0}
+    assert {row[0]: (row[1], row[2]) for row in found.collect()} == expected
+    # Each has up to 151 passages.
+    assert len(expected) >= 100 and max(written) <= 3 * len(rows)
+
+
 def test_languages_are_told_apart_and_noise_is_rejected(spark):
     other = str.maketrans("raeiou", "zyqwxj")
     rows = [(n, prose(n, 60), "aa") for n in range(40)] + [(n, prose(n, 60).translate(other), "bb") for n in range(40, 80)]
