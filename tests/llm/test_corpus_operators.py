@@ -387,6 +387,13 @@ def test_labelled_texts_without_letters_do_not_stop_the_training(spark):
     assert model.judge(prose(99, 60))[0] == "aa"
 
 
+def test_the_corpus_is_prepared_from_labelled_texts_without_letters_too(spark):
+    texts = [prose(n, 60) for n in range(60)] + ["12 %", "", "...", None] * 10
+    docs = documents(spark, texts).withColumn("lang", F.lit("aa"))
+    kept = corpus_pipeline.known_language(spark, docs, "")
+    assert {row.doc_id for row in kept.collect()} == set(range(60))
+
+
 def test_a_large_alphabet_does_not_let_noise_pass(spark):
     # Noise and a language of 4000 letters, made up for this test.
     r = random.Random(1)
